@@ -142,8 +142,7 @@ def extract_quotes(quote_line: DataFrame, quote_header: DataFrame, quote_custome
     scope_codes = (scope.skus.select(F.lit("S").alias("level"), "code")
                    .unionByName(scope.lines.select(F.lit("P").alias("level"), "code"))
                    .unionByName(scope.membership.where((F.col("lookup") == "S") & F.col("ppl").isNotNull())
-                                .select(F.lit("P").alias("level"), F.col("ppl").alias("code")))
-                   .distinct())
+                                .select(F.lit("P").alias("level"), F.col("ppl").alias("code"))))
     lines = lines.join(scope_codes, ["level", "code"], "left_semi")
 
     customers = quote_customer.where(code("quote_type").isin(*scope.quote_types))
@@ -168,7 +167,13 @@ def expand_line_quotes(candidates: DataFrame, membership: DataFrame) -> DataFram
     """
     members = membership.where(F.col("ppl").isNotNull()).select(
         F.col("lookup").alias("pass"), F.col("ppl").alias("code"), "sku")
-    line_rows = candidates.where(F.col("level") == "P").drop("level")
+    # Line-level candidates are few but each fans out to every SKU of its
+    # line. Dealing them round-robin over all tasks first spreads that
+    # fan-out, a popular line included, instead of leaving it to the tasks
+    # that happened to read those lines.
+    spark = candidates.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    line_rows = candidates.where(F.col("level") == "P").drop("level").repartition(parts)
     return line_rows.join(members, "code", "inner").select(
         "pass", "quote_type", "quote_number", "quote_status", "sku", F.col("code").alias("ppl"),
         "st", *RAW_COLUMNS)
