@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pricebook import config, schemas
 from pricebook.config import RunConfig
 from pricebook.operators import catalog, lifecycle, quotes, relational
 from pricebook.plans.warehouse import new_warehouse_root
-from pricebook.sources.tables import Tables, read_tables
+from pricebook.sources import jdbc
+from pricebook.sources.tables import Tables, conform, read_jdbc, read_tables
 
 
 def _scope(t: Tables, cfg: RunConfig) -> quotes.Scope:
@@ -122,6 +124,33 @@ def upsert(spark: SparkSession, tables_dir: str, cfg: RunConfig = config.SAMPLE_
     return relational.upsert(t["quote_price"], layered, schemas.QUOTE_PRICE, cfg.as_of, cfg.user)
 
 
+def jdbc_url(spark: SparkSession) -> str:
+    """The database of the JDBC jobs: the session setting
+    ``pricebook.jdbc.url``, else, in a local session only, a fresh in-process
+    embedded Derby database that needs no server."""
+    url = spark.conf.get("pricebook.jdbc.url", None)
+    if url:
+        return url
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("pricebook.jdbc.url must name the database of the price tables")
+    return f"jdbc:derby:memory:pricebook_{uuid.uuid4().hex[:12]};create=true"
+
+
+def write_jdbc_upsert(spark: SparkSession, tables_dir: str, cfg: RunConfig = config.SAMPLE_RUN,
+                      url: str | None = None, table: str = "QUOTE_PRICE") -> DataFrame:
+    """The stored quotes held in a database table, with the SKU-level winners
+    bulk-loaded through a staging table and merged in by quote key; returns
+    the merged table as read back from the database."""
+    url = url or jdbc_url(spark)
+    t = read_tables(spark, tables_dir)
+    jdbc.write_jdbc_table(t["quote_price"], url, table, schemas.QUOTE_PRICE)
+    sets = quotes.sku_candidates(_full(t, cfg))
+    layered = quotes.layer_quote_levels(quotes.format_quotes(quotes.pick_winning_quotes(sets))).drop("source")
+    written = relational.prepare_upsert(layered, schemas.QUOTE_PRICE, cfg.as_of, cfg.user)
+    jdbc.write_jdbc_upsert(written, url, table, schemas.QUOTE_PRICE)
+    return conform(read_jdbc(spark, url, table), schemas.QUOTE_PRICE)
+
+
 def validate_quote_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quote lines that cannot become price rows, with the rule they break,
     written as a quarantine table."""

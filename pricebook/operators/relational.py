@@ -85,15 +85,22 @@ def upsert(target: DataFrame, source: DataFrame, spec: schemas.TableSpec, as_of:
     one complete key fail the job, as a keyed merge would.
     """
     key = list(key or spec.key)
-    src = _fail_on_repeated_keys(source, key, spec.name)
+    src = prepare_upsert(source, spec, as_of, user, key)
+    kept = target.join(src.select(*key), on=list(key), how="left_anti")
+    return kept.select(*spec.columns).unionByName(src)
+
+
+def prepare_upsert(source: DataFrame, spec: schemas.TableSpec, as_of: dt.datetime,
+                   user: str = config.SYSTEM_USER, key: Sequence[str] | None = None) -> DataFrame:
+    """The rows an upsert writes: the table's columns in order, absent ones
+    defaulted, audit columns reset, and a failure on two rows with one key."""
+    src = _fail_on_repeated_keys(source, list(key or spec.key), spec.name)
     for f in spec.schema.fields:
         if f.name not in src.columns:
             src = src.withColumn(f.name, F.lit(None).cast(f.dataType))
     if spec.audited:
         src = stamp(src, user, as_of)
-    src = src.select(*spec.columns)
-    kept = target.join(src.select(*key), on=list(key), how="left_anti")
-    return kept.select(*spec.columns).unionByName(src)
+    return src.select(*spec.columns)
 
 
 def one_per_key(df: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -12,8 +12,8 @@ from pricebook.config import RunConfig
 from pricebook.functions import date_code, decode_date, decode_date_time, time_code
 from pricebook.operators import catalog, feeds, lifecycle, quotes, relational
 from pricebook.plans import sync
-from pricebook.sources import csv_feed, seeds
-from pricebook.sources.tables import Tables
+from pricebook.sources import csv_feed, jdbc, seeds
+from pricebook.sources.tables import Tables, conform, read_jdbc
 
 AS_OF = dt.datetime(2022, 6, 15, 20, 0, 0)
 CFG = RunConfig(as_of=AS_OF)
@@ -281,3 +281,22 @@ def test_constraint_counts(spark):
 
 def test_no_python_exception_type_leaks():
     assert PythonException is not None
+
+
+def test_jdbc_upsert_merges_by_key_and_repeats_harmlessly(spark):
+    url = "jdbc:derby:memory:pricebook_rules_test;create=true"
+    stored = _stored(spark, [
+        ("E", 1, "A", "A1", None, 100, 1, Decimal("0.05000"), None, None, None, None, "Analyst", STAMP),
+        ("E", 2, "A", "A1", "L01", 100, 1, None, Decimal("1.0000"), None, None, None, "Analyst", STAMP)])
+    jdbc.write_jdbc_table(stored, url, "QP", schemas.QUOTE_PRICE)
+    new = relational.prepare_upsert(_stored(spark, [
+        ("E", 2, "A", "A1", None, 100, 1, Decimal("0.07000"), None, None, None, None, None, None),
+        ("F", 3, "A", "B2", None, 101, 5, None, Decimal("2.5000"), dt.datetime(2022, 1, 1), None, None, None, None),
+    ]), schemas.QUOTE_PRICE, AS_OF)
+    assert jdbc.write_jdbc_upsert(new, url, "QP", schemas.QUOTE_PRICE) == 3
+    first = sorted(conform(read_jdbc(spark, url, "QP"), schemas.QUOTE_PRICE).collect())
+    assert jdbc.write_jdbc_upsert(new, url, "QP", schemas.QUOTE_PRICE) == 3
+    assert sorted(conform(read_jdbc(spark, url, "QP"), schemas.QUOTE_PRICE).collect()) == first
+    got = {(r.quote_number, r.ppl, r.discount, r.updated_by) for r in first}
+    assert got == {(1, None, Decimal("0.05000"), "Analyst"), (2, None, Decimal("0.07000"), "System"),
+                   (3, None, None, "System")}
