@@ -53,18 +53,20 @@ class Scope:
 
 
 def customer_scope(product: DataFrame, ship_to: DataFrame, item_branch: DataFrame,
-                   cfg: config.RunConfig) -> Scope:
-    """Active SKUs, active lines and active ship-tos, all customer quote types."""
+                   cfg: config.RunConfig, membership: DataFrame | None = None) -> Scope:
+    """Active SKUs, active lines and active ship-tos, all customer quote types.
+    ``membership`` is the scope's ``sku_line_map`` when it is already at hand."""
     return Scope(
         skus=catalog.active_codes(product, "S"),
         lines=catalog.active_codes(product, "P"),
         ship_tos=catalog.active_ship_tos(ship_to),
         quote_types=cfg.customer_quote_types,
-        membership=catalog.sku_line_map(product, item_branch, cfg),
+        membership=membership if membership is not None else catalog.sku_line_map(product, item_branch, cfg),
     )
 
 
-def dummy_scope(product: DataFrame, item_branch: DataFrame, cfg: config.RunConfig) -> Scope:
+def dummy_scope(product: DataFrame, item_branch: DataFrame, cfg: config.RunConfig,
+                membership: DataFrame | None = None) -> Scope:
     """The customer scope narrowed to the placeholder ship-to and the quote
     types held on it."""
     spark = product.sparkSession
@@ -73,7 +75,7 @@ def dummy_scope(product: DataFrame, item_branch: DataFrame, cfg: config.RunConfi
         lines=catalog.active_codes(product, "P"),
         ship_tos=spark.range(1).select(F.lit(cfg.dummy_ship_to).cast("bigint").alias("st")),
         quote_types=cfg.dummy_quote_types,
-        membership=catalog.sku_line_map(product, item_branch, cfg),
+        membership=membership if membership is not None else catalog.sku_line_map(product, item_branch, cfg),
     )
 
 
@@ -180,9 +182,26 @@ def expand_line_quotes(candidates: DataFrame, membership: DataFrame) -> DataFram
 
 
 def candidate_sets(candidates: DataFrame, membership: DataFrame) -> DataFrame:
-    """Sets ``K``, ``S`` and ``P`` as one frame with a ``set`` column."""
-    expanded = expand_line_quotes(candidates, membership).withColumnRenamed("pass", "set")
-    return sku_candidates(candidates).unionByName(expanded)
+    """Sets ``K``, ``S`` and ``P`` as one frame with a ``set`` column.
+
+    One pass over the candidates: they are dealt round-robin over all tasks
+    and left-joined on ``(level, code)`` to the line members. A SKU-level
+    candidate matches no member and becomes set ``K`` as it is; a line-level
+    one becomes a row per member SKU and pass, or none. Reading the
+    candidates once keeps the source scan and its joins from running twice.
+    """
+    members = membership.where(F.col("ppl").isNotNull()).select(
+        F.lit("P").alias("level"), F.col("ppl").alias("code"), F.col("lookup").alias("pass"),
+        F.col("sku").alias("member"))
+    spark = candidates.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    joined = candidates.repartition(parts).join(members, ["level", "code"], "left")
+    is_sku = F.col("level") == "S"
+    return joined.where(is_sku | F.col("member").isNotNull()).select(
+        F.when(is_sku, F.lit(SKU_SET)).otherwise(F.col("pass")).alias("set"),
+        "quote_type", "quote_number", "quote_status",
+        F.when(is_sku, F.col("code")).otherwise(F.col("member")).alias("sku"),
+        F.when(~is_sku, F.col("code")).alias("ppl"), "st", *RAW_COLUMNS)
 
 
 def whole_quantity(qty_raw: Column) -> Column:

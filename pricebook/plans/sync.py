@@ -106,12 +106,16 @@ def sync_run(run: Run, cfg: RunConfig, steps: tuple[str, ...] = ("product", "shi
         run.stage("ship_to", ship_to_status(run.tables, cfg))
     if "list_price" in steps:
         run.stage("list_price", list_prices(run.tables, cfg))
-    t = run.tables
+    if "quote_price" in steps or "dummy_quote_price" in steps:
+        # Both quote scopes read the SKU-to-line map twice each (scope and
+        # fan-out); it is written once and read back.
+        t = run.tables
+        membership = run.stage("sku_line_map", catalog.sku_line_map(t["product"], t["item_branch"], cfg))
     if "quote_price" in steps:
-        scope = quotes.customer_scope(t["product"], t["ship_to"], t["item_branch"], cfg)
+        scope = quotes.customer_scope(t["product"], t["ship_to"], t["item_branch"], cfg, membership)
         stage_quotes(run, "quote_price", scope, schemas.QUOTE_PRICE, cfg, wm)
     if "dummy_quote_price" in steps:
-        scope = quotes.dummy_scope(t["product"], t["item_branch"], cfg)
+        scope = quotes.dummy_scope(t["product"], t["item_branch"], cfg, membership)
         stage_quotes(run, "dummy_quote_price", scope, schemas.DUMMY_QUOTE_PRICE, cfg, wm)
     return run
 
