@@ -54,8 +54,7 @@ def changed_since(watermark: config.SyncWatermark, today_jd: int,
 def _fail_on_repeated_keys(df: DataFrame, key: Sequence[str], table: str) -> DataFrame:
     """Raise at run time when two rows share a complete key.
 
-    The check rides on a window over the key, so it adds no separate job; the
-    shuffle it needs is the one the upsert's join would make anyway.
+    The check rides on a window over the key, so it adds no separate job.
     """
     complete = F.lit(True)
     for k in key:
@@ -83,18 +82,21 @@ def upsert(target: DataFrame, source: DataFrame, spec: schemas.TableSpec, as_of:
     source lacks take their defaults, and the audit columns are reset even when
     nothing changed. A key with a null part never matches. Two source rows with
     one complete key fail the job, as a keyed merge would.
+
+    The source is read twice, for its keys and for its rows, so pass a
+    written table when it is costly to compute. The repeated-key check rides
+    on the written rows, which always run: on the key side alone it could be
+    skipped when the stored table turns out empty at run time.
     """
     key = list(key or spec.key)
-    src = prepare_upsert(source, spec, as_of, user, key)
-    kept = target.join(src.select(*key), on=list(key), how="left_anti")
-    return kept.select(*spec.columns).unionByName(src)
+    src = _conform_written(source, spec, as_of, user)
+    kept = target.join(src.select(*key), on=key, how="left_anti")
+    return kept.select(*spec.columns).unionByName(_fail_on_repeated_keys(src, key, spec.name))
 
 
-def prepare_upsert(source: DataFrame, spec: schemas.TableSpec, as_of: dt.datetime,
-                   user: str = config.SYSTEM_USER, key: Sequence[str] | None = None) -> DataFrame:
-    """The rows an upsert writes: the table's columns in order, absent ones
-    defaulted, audit columns reset, and a failure on two rows with one key."""
-    src = _fail_on_repeated_keys(source, list(key or spec.key), spec.name)
+def _conform_written(source: DataFrame, spec: schemas.TableSpec, as_of: dt.datetime, user: str) -> DataFrame:
+    """The table's columns in order, absent ones defaulted, audit columns reset."""
+    src = source
     for f in spec.schema.fields:
         if f.name not in src.columns:
             src = src.withColumn(f.name, F.lit(None).cast(f.dataType))
@@ -103,6 +105,13 @@ def prepare_upsert(source: DataFrame, spec: schemas.TableSpec, as_of: dt.datetim
     return src.select(*spec.columns)
 
 
+def prepare_upsert(source: DataFrame, spec: schemas.TableSpec, as_of: dt.datetime,
+                   user: str = config.SYSTEM_USER, key: Sequence[str] | None = None) -> DataFrame:
+    """The rows an upsert writes: the table's columns in order, absent ones
+    defaulted, audit columns reset, and a failure on two rows with one key."""
+    return _fail_on_repeated_keys(_conform_written(source, spec, as_of, user), list(key or spec.key), spec.name)
+
+
 def one_per_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key, chosen deterministically over all columns."""
     order = [F.col(c).asc_nulls_last() for c in df.columns if c not in key]

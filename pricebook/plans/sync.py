@@ -90,8 +90,9 @@ def stage_quotes(run: Run, table: str, scope: quotes.Scope, spec: schemas.TableS
     run.stage(f"{table}_line_quarantine", quotes.validate_quote_lines(lines))
     winners = run.stage(f"{table}_winners", quote_winners(t, scope, cfg, watermark))
     run.stage(f"{table}_tied_winners", quotes.tied_winners(winners))
-    formatted = quotes.format_quotes(winners)
-    return run.stage(table, quotes.sync_quote_table(run.tables[table], formatted, spec, cfg))
+    layered = run.stage(f"{table}_layered",
+                        quotes.layer_quote_levels(quotes.format_quotes(winners), key=spec.key).drop("source"))
+    return run.stage(table, relational.upsert(run.tables[table], layered, spec, cfg.as_of, cfg.user))
 
 
 def sync_run(run: Run, cfg: RunConfig, steps: tuple[str, ...] = ("product", "ship_to", "list_price",

@@ -300,3 +300,10 @@ def test_jdbc_upsert_merges_by_key_and_repeats_harmlessly(spark):
     got = {(r.quote_number, r.ppl, r.discount, r.updated_by) for r in first}
     assert got == {(1, None, Decimal("0.05000"), "Analyst"), (2, None, Decimal("0.07000"), "System"),
                    (3, None, None, "System")}
+
+
+def test_upsert_into_an_empty_table_still_rejects_repeated_keys(spark):
+    row = ("E", 1, "A", "A1", None, 100, 1, Decimal("0.05000"), None, None, None, None, "Analyst", STAMP)
+    twice = _stored(spark, [row, row]).drop("updated_by", "updated_date")
+    with pytest.raises(Exception, match="share one key"):
+        relational.upsert(_stored(spark, []), twice, schemas.QUOTE_PRICE, AS_OF).collect()
