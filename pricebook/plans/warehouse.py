@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import functools
 import itertools
 import uuid
 from collections.abc import Mapping
@@ -94,6 +95,18 @@ class Warehouse:
         frames = {name: self.spark.read.parquet(path) for name, path in commit.tables.items()}
         return Tables(self.spark, frames, folder=commit.base)
 
+    def table_report(self, commit: Commit | None = None) -> DataFrame:
+        """``(table_name, written_by_commit, rows)`` for every table version a
+        commit names, each count computed by Spark from the written files."""
+        commit = commit or self.head()
+        parts = [self.spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+                     F.lit(name).alias("table_name"),
+                     F.lit(f"/{commit.commit_id}-" in path).alias("written_by_commit"), "rows")
+                 for name, path in sorted(commit.tables.items())]
+        if not parts:
+            return self.spark.createDataFrame([], "table_name string, written_by_commit boolean, rows bigint")
+        return functools.reduce(DataFrame.unionByName, parts)
+
     def begin(self, kind: str) -> Run:
         return Run(self, self.head(), kind)
 

@@ -6,22 +6,25 @@ import datetime as dt
 import io
 import os
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+import pricebook.jobs
 from pricebook import config, schemas
 from pricebook.jobs import catalog as catalog_jobs
 from pricebook.jobs import feeds as feed_jobs
 from pricebook.jobs import lifecycle as lifecycle_jobs
 from pricebook.jobs import quotes as quote_jobs
+from pricebook.jobs import runs
 from pricebook.operators import quotes, relational
 from pricebook.plans import sync
 from pricebook.plans.warehouse import Warehouse, new_warehouse_root
 from pricebook.sources.tables import read_tables
 from pricebook.streaming.quote_stream import apply_batch, run_quote_stream
 
-from helpers import bag
+from helpers import bag, duck
 
 CFG = config.SAMPLE_RUN
 TABLES = ("item_branch", "base_price", "address_book", "quote_header", "quote_customer", "quote_line",
@@ -81,6 +84,17 @@ def test_incremental_sync_takes_a_new_version_from_a_changed_source(spark, small
     assert wh.head().sync_watermark == next_day.start_watermark()
 
 
+def test_sync_report_counts_what_the_run_wrote(spark, small_tables):
+    report = {r.table_name: (r.written_by_commit, r.rows)
+              for r in runs.sync_run_report(spark, small_tables).collect()}
+    sql = (Path(pricebook.jobs.__file__).parent / "sql" / "run_sync.sql").read_text()
+    expected = len(duck(small_tables).execute(sql).fetchall())
+    assert report["quote_price"] == (True, expected)
+    for name in ("product", "ship_to", "list_price", "sku_line_map", "quote_price_winners",
+                 "quote_price_tied_winners", "quote_price_layered", "dummy_quote_price"):
+        assert report[name][0] is True
+
+
 def test_stream_resumes_after_its_last_batch_and_ignores_a_replay(spark, small_tables, scratch):
     source = f"{scratch}/lines"
     spark.read.parquet(f"{small_tables}/quote_line.parquet").repartition(2).write.parquet(source)
