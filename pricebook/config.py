@@ -1,8 +1,9 @@
 """Run parameters and deployment settings.
 
 Every job takes one explicit ``RunConfig``: the run's start time ``as_of`` and the
-business constants of the ERP feed. Nothing in the library reads the clock, so a
-run can be repeated and gives the same rows.
+business constants of the ERP feed. No row a job writes depends on the clock (only
+the commit log notes when a commit was made), so a run can be repeated and gives
+the same rows.
 """
 
 from __future__ import annotations
