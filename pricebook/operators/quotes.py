@@ -189,6 +189,9 @@ def candidate_sets(candidates: DataFrame, membership: DataFrame) -> DataFrame:
     candidate matches no member and becomes set ``K`` as it is; a line-level
     one becomes a row per member SKU and pass, or none. Reading the
     candidates once keeps the source scan and its joins from running twice.
+    The round-robin deal spreads a popular line's fan-out over all tasks; with
+    ``spark.sql.execution.sortBeforeRepartition`` on (the default) it deals the
+    same rows again when a lost task is retried.
     """
     members = membership.where(F.col("ppl").isNotNull()).select(
         F.lit("P").alias("level"), F.col("ppl").alias("code"), F.col("lookup").alias("pass"),
