@@ -1,6 +1,7 @@
 """Whole runs over the sample tables: failure and repeat, a changed source,
 stream restarts, properties of the ranking, and the shape of the plans."""
 
+import collections
 import contextlib
 import datetime as dt
 import io
@@ -18,8 +19,9 @@ from pricebook.jobs import feeds as feed_jobs
 from pricebook.jobs import lifecycle as lifecycle_jobs
 from pricebook.jobs import quotes as quote_jobs
 from pricebook.jobs import runs
-from pricebook.operators import quotes, relational
-from pricebook.plans import sync
+from pricebook.operators import feeds, quotes, relational
+from pricebook.plans import export, sync
+from pricebook.sources import csv_feed
 from pricebook.plans.warehouse import Warehouse, new_warehouse_root
 from pricebook.sources.tables import read_tables
 from pricebook.streaming.quote_stream import apply_batch, run_quote_stream
@@ -95,6 +97,33 @@ def test_sync_report_counts_what_the_run_wrote(spark, small_tables):
         assert report[name][0] is True
 
 
+def _csv(df):
+    lines = collections.Counter(r.value for r in csv_feed.csv_lines(df).collect())
+    lines[",".join(df.columns)] += 1
+    return lines
+
+
+def _lines_by_feed(df):
+    out = collections.defaultdict(collections.Counter)
+    for r in df.collect():
+        out[r.feed][r.line] += 1
+    return out
+
+
+def test_export_feeds_are_the_feed_jobs_rendered_as_csv(spark, small_tables):
+    got = _lines_by_feed(runs.run_export(spark, small_tables))
+    assert set(got) == set(export.FEED_NAMES)
+    for feed, job in (("product", feed_jobs.product_feed), ("product_action", feed_jobs.product_action_feed),
+                      ("product_quote", feed_jobs.quote_feed)):
+        assert got[feed] == _csv(job(spark, small_tables)), feed
+
+
+def test_full_cycle_exports_what_the_sync_wrote(spark, small_tables):
+    got = _lines_by_feed(runs.run_full_cycle(spark, small_tables))
+    synced = runs.run_sync(spark, small_tables)
+    assert got["product_quote"] == _csv(feeds.quote_feed(synced, config.SAMPLE_EXPORT_SINCE))
+
+
 def test_stream_resumes_after_its_last_batch_and_ignores_a_replay(spark, small_tables, scratch):
     source = f"{scratch}/lines"
     spark.read.parquet(f"{small_tables}/quote_line.parquet").repartition(2).write.parquet(source)
