@@ -118,6 +118,21 @@ def test_export_feeds_are_the_feed_jobs_rendered_as_csv(spark, small_tables):
         assert got[feed] == _csv(job(spark, small_tables)), feed
 
 
+def test_export_moves_its_watermark_last_and_a_stopped_export_changes_nothing(spark, small_tables):
+    wh = Warehouse.create(spark, new_warehouse_root(spark, "export-watermark"), base=small_tables)
+    first = wh.head()
+    assert first.export_first and wh.begin("export").export_since == config.EPOCH
+    paths = export.run_export(wh, CFG)
+    head = wh.head()
+    assert (head.export_since, head.export_first, dict(head.feeds)) == (CFG.as_of, False, paths)
+
+    stopped = wh.begin("export")
+    for name, df in export.build_feeds(stopped.tables, CFG.at(dt.datetime(2022, 6, 16, 20)),
+                                       stopped.export_since).items():
+        csv_feed.write_csv_feed(df, stopped.feed_path(name))  # written, then the run stops before its commit
+    assert wh.head() == head
+
+
 def test_full_cycle_exports_what_the_sync_wrote(spark, small_tables):
     got = _lines_by_feed(runs.run_full_cycle(spark, small_tables))
     synced = runs.run_sync(spark, small_tables)
