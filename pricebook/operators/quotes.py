@@ -79,6 +79,25 @@ def dummy_scope(product: DataFrame, item_branch: DataFrame, cfg: config.RunConfi
     )
 
 
+def union_scope(scopes: Sequence[Scope]) -> Scope:
+    """One scope covering several that share their SKUs, lines and
+    membership: the union of their ship-tos and quote types. Candidates
+    extracted for it and narrowed by ``within_scope`` are exactly each
+    scope's own, since a ship-to is resolved independently of the others."""
+    first = scopes[0]
+    ship_tos = first.ship_tos
+    for s in scopes[1:]:
+        ship_tos = ship_tos.unionByName(s.ship_tos)
+    types = tuple(dict.fromkeys(t for s in scopes for t in s.quote_types))
+    return dataclasses.replace(first, ship_tos=ship_tos, quote_types=types)
+
+
+def within_scope(candidates: DataFrame, scope: Scope) -> DataFrame:
+    """The candidates of one scope out of those of a wider one."""
+    return (candidates.where(F.col("quote_type").isin(*scope.quote_types))
+            .join(scope.ship_tos, "st", "left_semi"))
+
+
 def resolve_quote_ship_tos(quote_customer: DataFrame, address_book: DataFrame,
                            ship_tos: DataFrame) -> DataFrame:
     """``(quote_type, quote_number, st)`` for every customer row and each active

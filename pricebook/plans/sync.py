@@ -57,9 +57,11 @@ def quote_candidates(t: Tables, scope: quotes.Scope, cfg: RunConfig,
 
 
 def quote_winners(t: Tables, scope: quotes.Scope, cfg: RunConfig,
-                  watermark: config.SyncWatermark | None) -> DataFrame:
-    """Raw winners of sets K, S and P for one scope."""
-    candidates = quote_candidates(t, scope, cfg, watermark)
+                  watermark: config.SyncWatermark | None, candidates: DataFrame | None = None) -> DataFrame:
+    """Raw winners of sets K, S and P for one scope, from its candidates
+    when they are already extracted."""
+    if candidates is None:
+        candidates = quote_candidates(t, scope, cfg, watermark)
     return quotes.pick_winning_quotes(quotes.candidate_sets(candidates, scope.membership))
 
 
@@ -79,16 +81,18 @@ def dummy_quotes(t: Tables, cfg: RunConfig, watermark: config.SyncWatermark | No
 
 
 def stage_quotes(run: Run, table: str, scope: quotes.Scope, spec: schemas.TableSpec,
-                 cfg: RunConfig, watermark: config.SyncWatermark | None) -> DataFrame:
+                 cfg: RunConfig, watermark: config.SyncWatermark | None,
+                 candidates: DataFrame | None = None) -> DataFrame:
     """Rank once, keep the winners, set aside keys with tied winners and
-    lines that cannot become price rows, then upsert."""
+    lines that cannot become price rows, then upsert. ``candidates`` are the
+    scope's extracted candidates when another step already has them."""
     t = run.tables
     lines = t["quote_line"]
     changed = _changed(cfg, watermark)
     if changed is not None:
         lines = lines.where(changed)
     run.stage(f"{table}_line_quarantine", quotes.validate_quote_lines(lines))
-    winners = run.stage(f"{table}_winners", quote_winners(t, scope, cfg, watermark))
+    winners = run.stage(f"{table}_winners", quote_winners(t, scope, cfg, watermark, candidates))
     run.stage(f"{table}_tied_winners", quotes.tied_winners(winners))
     layered = run.stage(f"{table}_layered",
                         quotes.layer_quote_levels(quotes.format_quotes(winners), key=spec.key).drop("source"))
@@ -107,17 +111,25 @@ def sync_run(run: Run, cfg: RunConfig, steps: tuple[str, ...] = ("product", "shi
         run.stage("ship_to", ship_to_status(run.tables, cfg))
     if "list_price" in steps:
         run.stage("list_price", list_prices(run.tables, cfg))
-    if "quote_price" in steps or "dummy_quote_price" in steps:
+    quote_steps = [(table, spec) for table, spec in (("quote_price", schemas.QUOTE_PRICE),
+                                                     ("dummy_quote_price", schemas.DUMMY_QUOTE_PRICE))
+                   if table in steps]
+    if quote_steps:
         # Both quote scopes read the SKU-to-line map twice each (scope and
-        # fan-out); it is written once and read back.
+        # fan-out), and both need the quote lines joined to their quotes:
+        # the map and the candidates of both scopes together are each
+        # written once, so the source lines are scanned and joined once.
         t = run.tables
         membership = run.stage("sku_line_map", catalog.sku_line_map(t["product"], t["item_branch"], cfg))
-    if "quote_price" in steps:
-        scope = quotes.customer_scope(t["product"], t["ship_to"], t["item_branch"], cfg, membership)
-        stage_quotes(run, "quote_price", scope, schemas.QUOTE_PRICE, cfg, wm)
-    if "dummy_quote_price" in steps:
-        scope = quotes.dummy_scope(t["product"], t["item_branch"], cfg, membership)
-        stage_quotes(run, "dummy_quote_price", scope, schemas.DUMMY_QUOTE_PRICE, cfg, wm)
+        scopes = {
+            "quote_price": quotes.customer_scope(t["product"], t["ship_to"], t["item_branch"], cfg, membership),
+            "dummy_quote_price": quotes.dummy_scope(t["product"], t["item_branch"], cfg, membership),
+        }
+        wider = quotes.union_scope([scopes[table] for table, _ in quote_steps])
+        candidates = run.stage("quote_candidates", quote_candidates(t, wider, cfg, wm))
+        for table, spec in quote_steps:
+            scope = scopes[table]
+            stage_quotes(run, table, scope, spec, cfg, wm, quotes.within_scope(candidates, scope))
     return run
 
 
