@@ -139,6 +139,21 @@ def test_full_cycle_exports_what_the_sync_wrote(spark, small_tables):
     assert got["product_quote"] == _csv(feeds.quote_feed(synced, config.SAMPLE_EXPORT_SINCE))
 
 
+def test_replay_keeps_first_day_keys_and_stamps_only_its_own_rows(spark, small_tables):
+    days = [CFG.as_of - dt.timedelta(days=n) for n in (2, 1, 0)]
+    replay = runs.replay_daily_syncs(spark, small_tables).collect()
+    first = runs.run_sync(spark, small_tables, CFG.at(days[0])).collect()
+
+    def key(r):
+        return tuple(getattr(r, k) for k in schemas.QUOTE_KEY)
+
+    assert {key(r) for r in first} <= {key(r) for r in replay}
+    assert len({key(r) for r in replay}) == len(replay)
+    stored = bag(read_tables(spark, small_tables)["quote_price"].collect())
+    untouched = bag(r for r in replay if r.updated_date not in days)
+    assert not untouched - stored
+
+
 def test_stream_resumes_after_its_last_batch_and_ignores_a_replay(spark, small_tables, scratch):
     source = f"{scratch}/lines"
     spark.read.parquet(f"{small_tables}/quote_line.parquet").repartition(2).write.parquet(source)
