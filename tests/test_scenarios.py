@@ -92,7 +92,7 @@ def test_sync_report_counts_what_the_run_wrote(spark, small_tables):
     sql = (Path(pricebook.jobs.__file__).parent / "sql" / "run_sync.sql").read_text()
     expected = len(duck(small_tables).execute(sql).fetchall())
     assert report["quote_price"] == (True, expected)
-    for name in ("product", "ship_to", "list_price", "sku_line_map", "quote_price_winners",
+    for name in ("product", "ship_to", "list_price", "sku_line_map", "quote_candidates", "quote_price_winners",
                  "quote_price_tied_winners", "quote_price_layered", "dummy_quote_price"):
         assert report[name][0] is True
 
