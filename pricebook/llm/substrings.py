@@ -224,10 +224,11 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_column: str = "doc_id",
     Earlier means in a document of smaller id, or before in the same one; windows
     are judged on the input. Returns the id, ``n_words``, ``n_removed``, the
     ``kept`` words joined by one space, and the removed ``spans`` (first word and
-    length; they may overlap). Ids must be unique and not null. Words are
+    length; they may overlap). Ids must be unique; rows without one are left out. Words are
     separated by ASCII white space.
     """
-    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    # Both joins below need the texts by id; as long as both read the same rows, Spark shuffles them once.
+    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL")
     kind = docs.schema["id"].dataType.simpleString()
     segments = docs.mapInArrow(lambda b: _segments(b, window), f"anchor long, id {kind}, start int, n int, again boolean")
     common = segments.groupBy("anchor").count().where("count > 1").select("anchor", F.lit(True).alias("common"))
