@@ -240,10 +240,15 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_column: st
     sketch = docs.mapInArrow(_sketch(n, percent), "id long, n long, point long, keys array<long>").checkpoint()
     points = sketch.where("n > 0").groupBy("point").agg(F.min("id").alias("id"))
 
-    keys = sketch.select("point", F.explode("keys").alias("key"))
-    shared = (keys.groupBy("key").agg(F.min("point").alias("tree"), F.max("point").alias("other"))
+    # Ids rather than points travel with the keys, as they take fewer bytes.
+    keys = sketch.select("id", F.explode("keys").alias("key"))
+    shared = (keys.groupBy("key").agg(F.min("id").alias("tree"), F.max("id").alias("other"))
               .where("tree != other").select("key", "tree"))
-    members = keys.join(shared, "key").select("tree", "point").distinct().join(points, "point").select("tree", "id")
+    members = (keys.join(shared, "key").select("tree", "id").distinct()
+               .join(sketch.select("id", "point"), "id").select("tree", "point").distinct()
+               .join(points, "point").select("tree", "id").checkpoint())
+    several = members.groupBy("tree").count().where("count > 1").select("tree")
+    members = members.join(several, "tree")
     members = members.checkpoint()
     sets = (docs.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
             .mapInArrow(_sets(n), "id long, tokens binary"))
