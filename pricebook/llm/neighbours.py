@@ -29,7 +29,9 @@ QUERY_BYTES = 32 << 20
 PLANES = 6
 # Width of the error bound in standard deviations of the estimate.
 EPSILON = 4.0
-ROWS, QUERIES = 4096, 512
+ROWS, QUERIES = 2048, 256
+# Pairs compared exactly at once.
+PAIRS = 1 << 15
 
 
 def matrices(column: pa.Array) -> dict[int, tuple[np.ndarray, np.ndarray]]:
@@ -105,7 +107,9 @@ class Queries:
             query += begin
             other = self.ids[query] != ids[row]
             query, row = query[other], row[other]
-            exact = np.einsum("ij,ij->i", self.vectors[query], vectors[row]) / (self.norms[query] * norms[row])
+            exact = np.concatenate([np.zeros(0), *(
+                np.einsum("ij,ij->i", self.vectors[query[p:p + PAIRS]], vectors[row[p:p + PAIRS]])
+                for p in range(0, len(query), PAIRS))]) / (self.norms[query] * norms[row])
             self.keep(query, ids[row], exact)
 
     def keep(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
