@@ -184,12 +184,19 @@ def link_sets(sets: list[np.ndarray], parts: np.ndarray, percent: int) -> list[t
 def _sketch(n: int, percent: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = SizeClasses(percent)
+        seen = np.zeros(0, np.uint64)
         for whole in batches:
             for batch in words.slices(whole):
                 tokens, first = token_sets(batch.column("text"), n)
                 total = np.append(np.uint64(0), np.cumsum(words.mixed(tokens), dtype=np.uint64))
                 point = words.mixed(total[first[1:]] - total[first[:-1]] + np.diff(first).astype(np.uint64))
                 owner, keys = group_keys(tokens, first, classes)
+                # Of equal sets in a task, one sends keys, so many copies don't crowd a key.
+                distinct, where = np.unique(point, return_index=True)
+                speaks = np.zeros(len(point), dtype=bool)
+                speaks[where[~np.isin(distinct, seen)]] = True
+                seen = np.union1d(seen, distinct)
+                owner, keys = owner[speaks[owner]], keys[speaks[owner]]
                 order = np.argsort(owner, kind="stable")
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.searchsorted(owner[order], np.arange(batch.num_rows + 1)), pa.int32()),
@@ -202,14 +209,20 @@ def _sketch(n: int, percent: int):
 
 
 def _sets(n: int):
+    """The token sets of texts, once for each tree that a text is listed for."""
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in words.slices(whole):
                 tokens, first = token_sets(batch.column("text"), n)
-                data = tokens.tobytes()
+                data, listed = tokens.tobytes(), batch.column("trees")
+                text = np.repeat(np.arange(batch.num_rows), listed.value_lengths().to_numpy())
+                trees = listed.flatten()
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), pa.array([data[8 * a:8 * b] for a, b in zip(
-                        first[:-1].tolist(), first[1:].tolist(), strict=True)], pa.binary())], names=["id", "tokens"])
+                    [*(trees.field(c) for c in ("tree", "low", "high", "part")), batch.column("id").take(pa.array(text)),
+                     pa.array([data[8 * a:8 * b] for a, b in zip(
+                         first[text].tolist(), first[text + 1].tolist(), strict=True)], pa.binary())],
+                    names=["tree", "low", "high", "part", "id", "tokens"])
 
     return sets
 
@@ -232,35 +245,30 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_column: st
     Returns the id, ``n_shingles`` (the set's size) and ``component_id``, the
     smallest id that links reach, the row's own included. Words are separated by
     ASCII white space, A to Z count as lower case. Null texts and those without
-    words are linked with nothing. Ids must be integers; rows with a null id are
-    left out.
+    words are linked with nothing. Ids must be unique integers; rows with a null id
+    are left out.
     """
     config.scratch_root(docs.sparkSession)
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL")
     sketch = docs.mapInArrow(_sketch(n, percent), "id long, n long, point long, keys array<long>").checkpoint()
-    points = sketch.where("n > 0").groupBy("point").agg(F.min("id").alias("id"))
+    points = sketch.where("n > 0").groupBy("point").agg(F.min("id").alias("id"), F.first("n").alias("n"))
 
-    # Ids rather than points travel with the keys, as they take fewer bytes.
-    keys = sketch.select("id", F.explode("keys").alias("key"))
+    # Ids rather than points travel with the keys, as they take fewer bytes. Both uses below share one shuffle.
+    keys = sketch.select("id", F.explode("keys").alias("key")).repartition("key")
     shared = (keys.groupBy("key").agg(F.min("id").alias("tree"), F.max("id").alias("other"))
               .where("tree != other").select("key", "tree"))
     members = (keys.join(shared, "key").select("tree", "id").distinct()
                .join(sketch.select("id", "point"), "id").select("tree", "point").distinct()
-               .join(points, "point").select("tree", "id").checkpoint())
-    several = members.groupBy("tree").count().where("count > 1").select("tree")
-    members = members.join(several, "tree")
-    members = members.checkpoint()
-    sets = (docs.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-            .mapInArrow(_sets(n), "id long, tokens binary"))
-    members = members.join(sets, "id")
-    parts = members.groupBy("tree").agg(F.ceil(F.sum(F.octet_length("tokens")) / (8 * TREE_TOKENS)).alias("parts"))
+               .join(points, "point").select("tree", "id", "n").checkpoint())
     # A tree of several parts is searched once for each pair of parts.
-    members = members.join(parts, "tree").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    dealt = (members.withColumn("other", other)
-             .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")))
-    links = (dealt.select("tree", "low", "high", "id", "part", "tokens").groupBy("tree", "low", "high")
-             .applyInArrow(_link(percent), "a long, b long"))
+    parts = (members.groupBy("tree").agg(F.count("*").alias("sets"), F.ceil(F.sum("n") / TREE_TOKENS).alias("parts"))
+             .where("sets > 1"))
+    trees = (members.join(parts, "tree").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+             .groupBy("id").agg(F.collect_list(F.struct("tree", F.least("part", "other").alias("low"),
+                                                        F.greatest("part", "other").alias("high"), "part")).alias("trees")))
+    links = (docs.join(trees, "id").mapInArrow(_sets(n), "tree long, low long, high long, part long, id long, tokens binary")
+             .groupBy("tree", "low", "high").applyInArrow(_link(percent), "a long, b long"))
     found = connected_components(links)
 
     groups = (points.join(found, points["id"] == found["node"], "left")

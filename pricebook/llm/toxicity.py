@@ -265,7 +265,7 @@ def score(network: Network, column: pa.Array) -> np.ndarray:
     return _sigmoid(a * np.where(n > 0, best, neutral) + b * np.log(np.maximum(n, 1)) + c)
 
 
-def fit(docs: DataFrame, labels: DataFrame, usable: Column, sample_rows: int = 4000, id_column: str = "doc_id",
+def fit(docs: DataFrame, labels: DataFrame, usable: Column, sample_rows: int = 3000, id_column: str = "doc_id",
         text_column: str = "text", label_column: str = "toxic") -> Network:
     """Train on at most ``sample_rows`` labelled documents, picked by a hash of their ids.
 
