@@ -133,17 +133,19 @@ def jdbc_url(spark: SparkSession) -> str:
         return url
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("pricebook.jdbc.url must name the database of the price tables")
-    return f"jdbc:derby:memory:pricebook_{uuid.uuid4().hex[:12]};create=true"
+    return f"{jdbc.IN_PROCESS}pricebook_{uuid.uuid4().hex[:12]};create=true"
 
 
 def write_jdbc_upsert(spark: SparkSession, tables_dir: str, cfg: RunConfig = config.SAMPLE_RUN,
                       url: str | None = None, table: str = "QUOTE_PRICE") -> DataFrame:
-    """The stored quotes held in a database table, with the SKU-level winners
+    """The quotes that a database table holds, with the SKU-level winners
     bulk-loaded through a staging table and merged in by quote key; returns
     the merged table as read back from the database."""
     url = url or jdbc_url(spark)
     t = read_tables(spark, tables_dir)
-    jdbc.write_jdbc_table(t["quote_price"], url, table, schemas.QUOTE_PRICE)
+    if url.startswith(jdbc.IN_PROCESS):
+        # A new database that only this process sees; the rows of any other one stay as they are.
+        jdbc.write_jdbc_table(t["quote_price"], url, table, schemas.QUOTE_PRICE)
     sets = quotes.sku_candidates(_full(t, cfg))
     layered = quotes.layer_quote_levels(quotes.format_quotes(quotes.pick_winning_quotes(sets))).drop("source")
     written = relational.prepare_upsert(layered, schemas.QUOTE_PRICE, cfg.as_of, cfg.user)

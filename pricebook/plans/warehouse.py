@@ -13,7 +13,8 @@ Layout under ``root``:
 - ``tables/<name>/<run id>-<n>/``: table versions;
 - ``feeds/<run id>/<feed>/``: exported feeds.
 
-One writer at a time is assumed, as with the nightly jobs this store serves.
+One writer at a time is assumed. A run that finds at its end that another one has
+committed since it began fails, as its tables would undo the other's.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from pricebook.sources.tables import Tables
 COMMIT_SCHEMA = (
     "seq BIGINT, commit_id STRING, kind STRING, committed_at TIMESTAMP_NTZ, base STRING, "
     "tables MAP<STRING, STRING>, sync_date INT, sync_time INT, sync_first BOOLEAN, "
-    "export_last TIMESTAMP_NTZ, export_first BOOLEAN, feeds MAP<STRING, STRING>, stream_batch BIGINT"
+    "export_last TIMESTAMP_NTZ, export_first BOOLEAN, feeds MAP<STRING, STRING>, stream_batch BIGINT, stream_id STRING"
 )
 
 
@@ -51,6 +52,8 @@ class Commit:
     export_first: bool
     feeds: Mapping[str, str]
     stream_batch: int | None
+    # The streaming query that stream_batch belongs to; another query counts its batches anew.
+    stream_id: str | None = None
 
 
 class Warehouse:
@@ -88,7 +91,8 @@ class Warehouse:
         if r["sync_date"] is not None:
             wm = config.SyncWatermark(r["sync_date"], r["sync_time"], bool(r["sync_first"]))
         return Commit(r["seq"], r["commit_id"], r["kind"], r["base"], dict(r["tables"] or {}), wm,
-                      r["export_last"], bool(r["export_first"]), dict(r["feeds"] or {}), r["stream_batch"])
+                      r["export_last"], bool(r["export_first"]), dict(r["feeds"] or {}), r["stream_batch"],
+                      r["stream_id"])
 
     def tables(self, commit: Commit | None = None) -> Tables:
         commit = commit or self.head()
@@ -115,7 +119,7 @@ class Warehouse:
         row = (c.seq, c.commit_id, c.kind, dt.datetime.now().replace(microsecond=0), c.base,
                dict(c.tables), wm.date_jd if wm else None, wm.time_hms if wm else None,
                wm.is_first_run if wm else None, c.export_since, c.export_first, dict(c.feeds),
-               c.stream_batch)
+               c.stream_batch, c.stream_id)
         (self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").json(self.log_path))
 
@@ -123,6 +127,10 @@ class Warehouse:
 _KEEP = object()
 
 
+class HeadMovedError(RuntimeError):
+    """Another run committed while this one was at work; run it again."""
+
+
 class Run:
     """One job's changes, staged in new folders until ``commit``."""
 
@@ -162,9 +170,12 @@ class Run:
         self.feeds[feed] = path
         return path
 
-    def commit(self, sync_watermark=_KEEP, export_since=_KEEP, stream_batch: int | None = None) -> Commit:
+    def commit(self, sync_watermark=_KEEP, export_since=_KEEP, stream_batch: int | None = None,
+               stream_id: str | None = None) -> Commit:
         """Make the staged tables, feeds and watermarks visible at once."""
         h = self.head
+        if (now := self.warehouse.head()).commit_id != h.commit_id:
+            raise HeadMovedError(f"{self.kind} began at commit {h.seq}, but the price book is at {now.seq}")
         c = Commit(
             h.seq + 1, self.run_id, self.kind, h.base, self.paths,
             h.sync_watermark if sync_watermark is _KEEP else sync_watermark,
@@ -172,6 +183,7 @@ class Run:
             h.export_first if export_since is _KEEP else False,
             {**h.feeds, **self.feeds},
             h.stream_batch if stream_batch is None else stream_batch,
+            h.stream_id if stream_batch is None else stream_id,
         )
         self.warehouse._append(c)
         return c

@@ -147,6 +147,10 @@ STATE_TABLES = {
               PRODUCT_ACTION, PRODUCT_ACTION_BACKUP, RESEARCH_GROUP, SHIP_TO_RESEARCH_GROUP)
 }
 
+# Tables that a price book may lack until a job first writes them, or that a site doesn't use.
+OPTIONAL_TABLES = frozenset(t.name for t in (DUMMY_QUOTE_PRICE, PRODUCT_ACTION_BACKUP, RESEARCH_GROUP,
+                                             SHIP_TO_RESEARCH_GROUP))
+
 # Columns the jobs read from the ERP source tables.
 SOURCE_COLUMNS = {
     "item_branch": ("sku", "branch", "stocking_type", "ppl"),

@@ -17,7 +17,7 @@ from pricebook import schemas
 
 
 class Tables(Mapping):
-    """A snapshot of named tables. Absent state tables read as empty."""
+    """A snapshot of named tables. Optional state tables that don't exist read as empty."""
 
     def __init__(self, spark: SparkSession, frames: Mapping[str, DataFrame] | None = None,
                  folder: str | None = None):
@@ -35,8 +35,8 @@ class Tables(Mapping):
         if self.folder is not None:
             try:
                 return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
-            except AnalysisException:
-                if spec is None:
+            except AnalysisException as e:
+                if name not in schemas.OPTIONAL_TABLES or e.getCondition() != "PATH_NOT_FOUND":
                     raise
         if spec is None:
             raise KeyError(name)

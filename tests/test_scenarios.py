@@ -168,8 +168,10 @@ def test_stream_resumes_after_its_last_batch_and_ignores_a_replay(spark, small_t
     assert wh.head() == head and again == first
 
     replay = spark.read.parquet(source)
-    assert apply_batch(wh, replay, 1, CFG, wm) is False
+    assert apply_batch(wh, replay, 1, CFG, wm, head.stream_id) is False
     assert wh.head() == head
+    # Another stream on the same book counts its batches anew, and they are applied.
+    assert apply_batch(wh, replay, 0, CFG, wm, "another stream") is True
 
 
 def test_ranking_equals_cancelling_then_five_group_extremes(spark, small_tables):
