@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pricebook import config
 from pricebook.llm import decontaminate, jaccard, packing, secrets, toxicity
 from pricebook.llm.jobs import read, tokenizer_file
+from pricebook.llm.storage import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -26,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group whose five-word shingles agree by 80 %: the one with the smallest id."""
     groups = jaccard.similar_groups(docs, n=5, percent=80)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
+    copies = stored(groups.where("doc_id != component_id").select("doc_id").distinct())
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -19,12 +19,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebook import config
 from pricebook.llm import words
 from pricebook.llm.components import connected_components
+from pricebook.llm.storage import stored
 
 # Size classes grow by this factor; each has its own number of groups.
 GROWTH = 1.35
@@ -181,56 +183,67 @@ def link_sets(sets: list[np.ndarray], parts: np.ndarray, percent: int) -> list[t
     return links
 
 
-def _sketch(n: int, percent: int):
+def set_hashes(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """One hash for each set; equal sets have equal ones."""
+    total = np.append(np.uint64(0), np.cumsum(words.mixed(tokens), dtype=np.uint64))
+    return words.mixed(total[first[1:]] - total[first[:-1]] + np.diff(first).astype(np.uint64))
+
+
+def _sketch(n: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = SizeClasses(percent)
-        seen = np.zeros(0, np.uint64)
         for whole in batches:
             for batch in words.slices(whole):
                 tokens, first = token_sets(batch.column("text"), n)
-                total = np.append(np.uint64(0), np.cumsum(words.mixed(tokens), dtype=np.uint64))
-                point = words.mixed(total[first[1:]] - total[first[:-1]] + np.diff(first).astype(np.uint64))
-                owner, keys = group_keys(tokens, first, classes)
-                # Of equal sets in a task, one sends keys, so many copies don't crowd a key.
-                distinct, where = np.unique(point, return_index=True)
-                speaks = np.zeros(len(point), dtype=bool)
-                speaks[where[~np.isin(distinct, seen)]] = True
-                seen = np.union1d(seen, distinct)
-                owner, keys = owner[speaks[owner]], keys[speaks[owner]]
-                order = np.argsort(owner, kind="stable")
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.searchsorted(owner[order], np.arange(batch.num_rows + 1)), pa.int32()),
-                    pa.array(keys[order].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), pa.array(np.diff(first), pa.int64()), pa.array(point.view(np.int64)), lists],
-                    names=["id", "n", "point", "keys"])
+                    [batch.column("id"), pa.array(np.diff(first), pa.int64()),
+                     pa.array(set_hashes(tokens, first).view(np.int64))], names=["id", "n", "point"])
 
     return sketch
 
 
-def _sets(n: int):
-    """The token sets of texts, once for each tree that a text is listed for."""
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _keys(n: int, percent: int):
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes = SizeClasses(percent)
+        seen = np.zeros(0, np.uint64)
         for whole in batches:
             for batch in words.slices(whole):
                 tokens, first = token_sets(batch.column("text"), n)
-                data, listed = tokens.tobytes(), batch.column("trees")
-                text = np.repeat(np.arange(batch.num_rows), listed.value_lengths().to_numpy())
-                trees = listed.flatten()
+                # Of equal sets in a task, one sends keys, so many copies don't crowd a key.
+                distinct, where = np.unique(set_hashes(tokens, first), return_index=True)
+                speaks = np.zeros(batch.num_rows, dtype=bool)
+                speaks[where[~np.isin(distinct, seen)]] = True
+                seen = np.union1d(seen, distinct)
+                owner, key = group_keys(tokens, first, classes)
+                owner, key = owner[speaks[owner]], key[speaks[owner]]
                 yield pa.RecordBatch.from_arrays(
-                    [*(trees.field(c) for c in ("tree", "low", "high", "part")), batch.column("id").take(pa.array(text)),
-                     pa.array([data[8 * a:8 * b] for a, b in zip(
-                         first[text].tolist(), first[text + 1].tolist(), strict=True)], pa.binary())],
-                    names=["tree", "low", "high", "part", "id", "tokens"])
+                    [batch.column("id").take(pa.array(owner)), pa.array(key.view(np.int64))], names=["id", "key"])
+
+    return keys
+
 
-    return sets
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compressed texts, once for each tree that a text is listed for. They are far smaller than their token sets."""
+    compress = zstandard.ZstdCompressor().compress
+    for whole in batches:
+        for batch in words.slices(whole):
+            listed = batch.column("trees")
+            text = pa.array(np.repeat(np.arange(batch.num_rows), listed.value_lengths().to_numpy()))
+            trees = listed.flatten()
+            packed = pa.array([compress(t.encode()) for t in batch.column("text").to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [*(trees.field(c) for c in ("tree", "low", "high", "part")), batch.column("id").take(text),
+                 packed.take(text)], names=["tree", "low", "high", "part", "id", "packed"])
 
 
-def _link(percent: int):
+def _link(n: int, percent: int):
     def link(tree: pa.Table) -> pa.Table:
+        unpack = zstandard.ZstdDecompressor().decompress
+        texts = pa.array([unpack(t).decode() for t in tree.column("packed").to_pylist()], pa.large_string())
+        sets = []
+        for batch in words.slices(pa.RecordBatch.from_arrays([texts], names=["text"])):
+            tokens, first = token_sets(batch.column("text"), n)
+            sets += np.split(tokens, first[1:-1])
         ids = tree.column("id").to_numpy()
-        sets = [np.frombuffer(s, dtype=np.uint64) for s in tree.column("tokens").to_pylist()]
         links = link_sets(sets, tree.column("part").to_numpy(), percent)
         return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.int64()),
                          "b": pa.array([ids[j] for _, j in links], pa.int64())})
@@ -250,25 +263,26 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_column: st
     """
     config.scratch_root(docs.sparkSession)
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL")
-    sketch = docs.mapInArrow(_sketch(n, percent), "id long, n long, point long, keys array<long>").checkpoint()
+    sketch = docs.mapInArrow(_sketch(n), "id long, n long, point long").checkpoint()
     points = sketch.where("n > 0").groupBy("point").agg(F.min("id").alias("id"), F.first("n").alias("n"))
 
-    # Ids rather than points travel with the keys, as they take fewer bytes. Both uses below share one shuffle.
-    keys = sketch.select("id", F.explode("keys").alias("key")).repartition("key")
-    shared = (keys.groupBy("key").agg(F.min("id").alias("tree"), F.max("id").alias("other"))
-              .where("tree != other").select("key", "tree"))
-    members = (keys.join(shared, "key").select("tree", "id").distinct()
-               .join(sketch.select("id", "point"), "id").select("tree", "point").distinct()
-               .join(points, "point").select("tree", "id", "n").checkpoint())
+    # Most keys belong to one text only. They are shuffled once and end here.
+    same_key = Window.partitionBy("key")
+    shared = (docs.mapInArrow(_keys(n, percent), "id long, key long")
+              .select("id", F.min("id").over(same_key).alias("tree"), F.max("id").over(same_key).alias("last"))
+              .where("tree != last").select("tree", "id").distinct())
+    members = stored(shared.join(sketch.select("id", "point"), "id").select("tree", "point").distinct()
+                     .join(points, "point").select("tree", "id", "n"))
     # A tree of several parts is searched once for each pair of parts.
     parts = (members.groupBy("tree").agg(F.count("*").alias("sets"), F.ceil(F.sum("n") / TREE_TOKENS).alias("parts"))
              .where("sets > 1"))
-    trees = (members.join(parts, "tree").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-             .groupBy("id").agg(F.collect_list(F.struct("tree", F.least("part", "other").alias("low"),
-                                                        F.greatest("part", "other").alias("high"), "part")).alias("trees")))
-    links = (docs.join(trees, "id").mapInArrow(_sets(n), "tree long, low long, high long, part long, id long, tokens binary")
-             .groupBy("tree", "low", "high").applyInArrow(_link(percent), "a long, b long"))
+    trees = stored(members.join(parts, "tree").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+                   .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+                   .groupBy("id").agg(F.collect_list(F.struct(
+                       "tree", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                       "part")).alias("trees")))
+    links = (docs.join(trees, "id").mapInArrow(_packed, "tree long, low long, high long, part long, id long, packed binary")
+             .groupBy("tree", "low", "high").applyInArrow(_link(n, percent), "a long, b long"))
     found = connected_components(links)
 
     groups = (points.join(found, points["id"] == found["node"], "left")
