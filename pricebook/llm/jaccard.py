@@ -221,18 +221,13 @@ def _keys(n: int, percent: int):
     return keys
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compressed texts, once for each tree that a text is listed for. They are far smaller than their token sets."""
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compressed texts. They are far smaller than their token sets, and than texts in a shuffle."""
     compress = zstandard.ZstdCompressor().compress
     for whole in batches:
         for batch in words.slices(whole):
-            listed = batch.column("trees")
-            text = pa.array(np.repeat(np.arange(batch.num_rows), listed.value_lengths().to_numpy()))
-            trees = listed.flatten()
-            packed = pa.array([compress(t.encode()) for t in batch.column("text").to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [*(trees.field(c) for c in ("tree", "low", "high", "part")), batch.column("id").take(text),
-                 packed.take(text)], names=["tree", "low", "high", "part", "id", "packed"])
+            packed = [compress((text or "").encode()) for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(packed, pa.binary())], names=["id", "packed"])
 
 
 def _link(n: int, percent: int):
@@ -276,12 +271,14 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_column: st
     # A tree of several parts is searched once for each pair of parts.
     parts = (members.groupBy("tree").agg(F.count("*").alias("sets"), F.ceil(F.sum("n") / TREE_TOKENS).alias("parts"))
              .where("sets > 1"))
-    trees = stored(members.join(parts, "tree").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-                   .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-                   .groupBy("id").agg(F.collect_list(F.struct(
-                       "tree", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-                       "part")).alias("trees")))
-    links = (docs.join(trees, "id").mapInArrow(_packed, "tree long, low long, high long, part long, id long, packed binary")
+    trees = (members.join(parts, "tree").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+             .groupBy("id").agg(F.collect_list(F.struct("tree", F.least("part", "other").alias("low"),
+                                                        F.greatest("part", "other").alias("high"), "part")).alias("trees"))
+             .checkpoint())
+    # What is listed grows with the texts, so both sides are shuffled at every size.
+    links = (docs.mapInArrow(_pack, "id long, packed binary").join(trees.hint("merge"), "id")
+             .select("id", "packed", F.inline("trees"))
              .groupBy("tree", "low", "high").applyInArrow(_link(n, percent), "a long, b long"))
     found = connected_components(links)
 
