@@ -80,19 +80,20 @@ def dummy_quotes(t: Tables, cfg: RunConfig, watermark: config.SyncWatermark | No
     return quotes.sync_quote_table(t["dummy_quote_price"], formatted, schemas.DUMMY_QUOTE_PRICE, cfg)
 
 
+def quarantine_lines(run: Run, cfg: RunConfig, watermark: config.SyncWatermark | None) -> None:
+    """Set aside the competing lines that cannot become price rows, once for all quote tables of a run."""
+    changed = _changed(cfg, watermark)
+    lines = run.tables["quote_line"]
+    run.stage("quote_line_quarantine", quotes.validate_quote_lines(lines if changed is None else lines.where(changed)))
+
+
 def stage_quotes(run: Run, table: str, scope: quotes.Scope, spec: schemas.TableSpec,
                  cfg: RunConfig, watermark: config.SyncWatermark | None,
                  candidates: DataFrame | None = None) -> DataFrame:
-    """Rank once, keep the winners, set aside keys with tied winners and
-    lines that cannot become price rows, then upsert. ``candidates`` are the
-    scope's extracted candidates when another step already has them."""
-    t = run.tables
-    lines = t["quote_line"]
-    changed = _changed(cfg, watermark)
-    if changed is not None:
-        lines = lines.where(changed)
-    run.stage(f"{table}_line_quarantine", quotes.validate_quote_lines(lines))
-    winners = run.stage(f"{table}_winners", quote_winners(t, scope, cfg, watermark, candidates))
+    """Rank once, keep the winners, set aside keys with tied winners, then
+    upsert. ``candidates`` are the scope's extracted candidates when another
+    step already has them."""
+    winners = run.stage(f"{table}_winners", quote_winners(run.tables, scope, cfg, watermark, candidates))
     run.stage(f"{table}_tied_winners", quotes.tied_winners(winners))
     layered = run.stage(f"{table}_layered",
                         quotes.layer_quote_levels(quotes.format_quotes(winners), key=spec.key).drop("source"))
@@ -127,6 +128,7 @@ def sync_run(run: Run, cfg: RunConfig, steps: tuple[str, ...] = ("product", "shi
         }
         wider = quotes.union_scope([scopes[table] for table, _ in quote_steps])
         candidates = run.stage("quote_candidates", quote_candidates(t, wider, cfg, wm))
+        quarantine_lines(run, cfg, wm)
         for table, spec in quote_steps:
             scope = scopes[table]
             stage_quotes(run, table, scope, spec, cfg, wm, quotes.within_scope(candidates, scope))

@@ -35,6 +35,7 @@ def apply_batch(warehouse: Warehouse, lines: DataFrame, batch_id: int, cfg: RunC
     run.tables = run.tables.replace(quote_line=lines)
     t = run.tables
     scope = quotes.customer_scope(t["product"], t["ship_to"], t["item_branch"], cfg)
+    sync.quarantine_lines(run, cfg, watermark)
     sync.stage_quotes(run, "quote_price", scope, schemas.QUOTE_PRICE, cfg, watermark)
     run.commit(stream_batch=batch_id, stream_id=stream_id)
     return True

@@ -95,6 +95,7 @@ def test_sync_report_counts_what_the_run_wrote(spark, small_tables):
     for name in ("product", "ship_to", "list_price", "sku_line_map", "quote_candidates", "quote_price_winners",
                  "quote_price_tied_winners", "quote_price_layered", "dummy_quote_price"):
         assert report[name][0] is True
+    assert [name for name in report if "quarantine" in name] == ["quote_line_quarantine"]
 
 
 def _csv(df):
