@@ -25,7 +25,7 @@ from pricebook.llm import (
 )
 
 # Documents whose id has this remainder are kept from training, to measure accuracy on.
-HELD_OUT = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+HELD_OUT = "crc32(cast(doc_id AS string)) % 5 = 0"
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -56,9 +56,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The probability that each document is toxic, from a network trained without the held-out ones."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
-    network = toxicity.fit(docs, read(spark, tables_dir, "labels"), usable=~HELD_OUT)
+    network = toxicity.fit(docs, read(spark, tables_dir, "labels"), usable=~F.expr(HELD_OUT))
     return (toxicity.score_texts(docs, network)
-            .select("doc_id", HELD_OUT.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+            .select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
