@@ -90,13 +90,11 @@ def scan_source(spark: SparkSession, tables_dir: str) -> DataFrame:
         code("quote_type").alias("quote_type"), "quote_number", code("sku").alias("sku"),
         code("ppl").alias("ppl"), "qty_raw", "discount_raw", "fixed_price_raw", "effective_jd",
         "expiration_jd", "updated_jd", "updated_time", code("country").alias("country"))
-    skus = catalog.active_codes(t["product"], "S").select(F.lit(True).alias("_sku_hit"), F.col("code").alias("_s"))
-    lns = catalog.active_codes(t["product"], "P").select(F.lit(True).alias("_line_hit"), F.col("code").alias("_l"))
-    # Semi-joins keep each source row once, repeats included.
-    by_sku = lines.join(skus, lines["sku"] == skus["_s"], "left_semi")
-    by_line = (lines.join(lns, lines["ppl"] == lns["_l"], "left_semi")
-               .join(skus, lines["sku"] == skus["_s"], "left_anti"))
-    return by_sku.unionByName(by_line)
+    skus = catalog.active_codes(t["product"], "S").distinct().select(F.col("code").alias("_s"))
+    lns = catalog.active_codes(t["product"], "P").distinct().select(F.col("code").alias("_l"))
+    # Distinct codes keep each source row once, repeats included, and the lines are scanned once.
+    hits = lines.join(skus, lines["sku"] == skus["_s"], "left").join(lns, lines["ppl"] == lns["_l"], "left")
+    return hits.where("_s IS NOT NULL OR _l IS NOT NULL").select(*lines.columns)
 
 
 def decode_erp_dates(spark: SparkSession, tables_dir: str) -> DataFrame:

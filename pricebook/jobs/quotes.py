@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +25,7 @@ def _full(t: Tables, cfg: RunConfig, scope: quotes.Scope | None = None) -> DataF
 
 def _winners(t: Tables, cfg: RunConfig) -> DataFrame:
     scope = _scope(t, cfg)
-    return quotes.pick_winning_quotes(quotes.candidate_sets(_full(t, cfg, scope), scope.membership))
+    return quotes.winners_of_candidates(_full(t, cfg, scope), scope.membership)
 
 
 def resolve_quote_ship_tos(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,12 +50,8 @@ def extract_quotes_changed(spark: SparkSession, tables_dir: str, cfg: RunConfig
 
 
 def union_quote_types(spark: SparkSession, tables_dir: str, cfg: RunConfig = config.SAMPLE_RUN) -> DataFrame:
-    """Per-quote-type candidate extracts stacked into one bag."""
-    t = read_tables(spark, tables_dir)
-    scope = _scope(t, cfg)
-    parts = [_full(t, cfg, quotes.Scope(scope.skus, scope.lines, scope.ship_tos, (qt,), scope.membership))
-             for qt in cfg.customer_quote_types]
-    return reduce(DataFrame.unionByName, parts)
+    """Candidates of all quote types as one bag, extracted together so that the lines are read once."""
+    return _full(read_tables(spark, tables_dir), cfg)
 
 
 def expand_line_quotes(spark: SparkSession, tables_dir: str, cfg: RunConfig = config.SAMPLE_RUN) -> DataFrame:

@@ -203,21 +203,16 @@ def expand_line_quotes(candidates: DataFrame, membership: DataFrame) -> DataFram
 def candidate_sets(candidates: DataFrame, membership: DataFrame) -> DataFrame:
     """Sets ``K``, ``S`` and ``P`` as one frame with a ``set`` column.
 
-    One pass over the candidates: they are dealt round-robin over all tasks
-    and left-joined on ``(level, code)`` to the line members. A SKU-level
-    candidate matches no member and becomes set ``K`` as it is; a line-level
-    one becomes a row per member SKU and pass, or none. Reading the
-    candidates once keeps the source scan and its joins from running twice.
-    The round-robin deal spreads a popular line's fan-out over all tasks; with
-    ``spark.sql.execution.sortBeforeRepartition`` on (the default) it deals the
-    same rows again when a lost task is retried.
+    One pass over the candidates: they are left-joined on ``(level, code)``
+    to the line members. A SKU-level candidate matches no member and becomes
+    set ``K`` as it is; a line-level one becomes a row per member SKU and
+    pass, or none. Reading the candidates once keeps the source scan and its
+    joins from running twice.
     """
     members = membership.where(F.col("ppl").isNotNull()).select(
         F.lit("P").alias("level"), F.col("ppl").alias("code"), F.col("lookup").alias("pass"),
         F.col("sku").alias("member"))
-    spark = candidates.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    joined = candidates.repartition(parts).join(members, ["level", "code"], "left")
+    joined = candidates.join(members, ["level", "code"], "left")
     is_sku = F.col("level") == "S"
     return joined.where(is_sku | F.col("member").isNotNull()).select(
         F.when(is_sku, F.lit(SKU_SET)).otherwise(F.col("pass")).alias("set"),
@@ -246,18 +241,48 @@ def pick_winning_quotes(sets: DataFrame) -> DataFrame:
     shuffle, so a key with millions of versions stays cheap.
     """
     cols = ("set", *RANKED_COLUMNS)
-    rows = sets.where(whole_quantity(F.col("qty_raw"))).select(*cols)
-    rows = relational.drop_all_duplicates(rows, cols)
-    for k in RAW_KEY:
+    rows = relational.drop_all_duplicates(sets.where(whole_quantity(F.col("qty_raw"))), cols)
+    return _without_unranked(_leading(rows, ("set", *RAW_KEY)))
+
+
+def _leading(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The best versions of each complete key; ties stay, and so do leaders that are null in a ranking column."""
+    for k in key:
         rows = rows.where(F.col(k).isNotNull())
     order = [F.col("effective_jd").desc_nulls_last(), F.col("updated_jd").desc_nulls_last(),
              F.col("updated_time").desc_nulls_last(), F.col("discount_raw").asc_nulls_last(),
              F.col("fixed_price_raw").asc_nulls_last()]
-    rank = F.rank().over(Window.partitionBy("set", *RAW_KEY).orderBy(*order))
-    winners = rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    rank = F.rank().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+
+def _without_unranked(leaders: DataFrame) -> DataFrame:
     for c in ("effective_jd", "updated_jd", "updated_time", "discount_raw", "fixed_price_raw"):
-        winners = winners.where(F.col(c).isNotNull())
-    return winners
+        leaders = leaders.where(F.col(c).isNotNull())
+    return leaders
+
+
+def winners_of_candidates(candidates: DataFrame, membership: DataFrame) -> DataFrame:
+    """``pick_winning_quotes`` of the candidates' sets, ranked before line quotes fan out to SKUs.
+
+    Copies of a line-level row are copies for every member SKU too, and a version
+    beaten within its line is beaten for all of them. So duplicates are cancelled and
+    versions ranked per line first, and only the leaders fan out. A SKU of
+    several lines then has their leaders ranked once more. The first ranking also
+    deals a popular line's rows over all tasks, by quote, ship-to and quantity.
+    """
+    rows = relational.drop_all_duplicates(candidates.where(whole_quantity(F.col("qty_raw"))), CANDIDATE_COLUMNS)
+    leaders = _leading(rows, ("level", "code", "quote_type", "quote_number", "st", "qty_raw"))
+    sets = candidate_sets(leaders, membership).select("set", *RANKED_COLUMNS)
+    return _without_unranked(_leading(sets, ("set", *RAW_KEY)))
+
+
+def _units(qty_raw: Column) -> Column:
+    """Whole units as an integer; a quantity beyond its range fails the job with the quote's name."""
+    units = qty_raw / 100
+    message = F.concat(F.lit("quantity too large for a price row: "),
+                       F.to_json(F.struct("quote_type", "quote_number", "sku", "qty_raw")))
+    return F.when(F.abs(units) > 2**31 - 1, F.raise_error(message).cast("int")).otherwise(units.cast("int"))
 
 
 def format_quotes(winners: DataFrame) -> DataFrame:
@@ -267,7 +292,7 @@ def format_quotes(winners: DataFrame) -> DataFrame:
     return winners.select(
         "set", "quote_type", "quote_number", "quote_status", "sku",
         F.when(F.col("set") != SKU_SET, F.col("ppl")).alias("ppl"), "st",
-        (F.col("qty_raw") / 100).cast("int").alias("min_order_quantity"),
+        _units(F.col("qty_raw")).alias("min_order_quantity"),
         zero_as_null(scaled_decimal("discount_raw", DISCOUNT_SCALE)).alias("discount"),
         zero_as_null(scaled_decimal("fixed_price_raw", PRICE_SCALE)).alias("fixed_price"),
         decode_date("effective_jd").alias("effective_date"),
@@ -324,7 +349,7 @@ def sync_winners(quote_line: DataFrame, quote_header: DataFrame, quote_customer:
                  changed: Column | None = None) -> DataFrame:
     """Extract, expand, rank and format the candidates of one scope."""
     candidates = extract_quotes(quote_line, quote_header, quote_customer, address_book, scope, cfg, changed)
-    return format_quotes(pick_winning_quotes(candidate_sets(candidates, scope.membership)))
+    return format_quotes(winners_of_candidates(candidates, scope.membership))
 
 
 def sync_quote_table(stored: DataFrame, formatted: DataFrame, spec: schemas.TableSpec,

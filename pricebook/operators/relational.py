@@ -75,7 +75,8 @@ def stamp(df: DataFrame, user: str, as_of: dt.datetime) -> DataFrame:
 
 
 def upsert(target: DataFrame, source: DataFrame, spec: schemas.TableSpec, as_of: dt.datetime,
-           user: str = config.SYSTEM_USER, key: Sequence[str] | None = None) -> DataFrame:
+           user: str = config.SYSTEM_USER, key: Sequence[str] | None = None,
+           one_row_per_key: bool = False) -> DataFrame:
     """Insert or overwrite rows by natural key.
 
     Supplied columns overwrite the stored row, nulls included; columns the
@@ -86,12 +87,15 @@ def upsert(target: DataFrame, source: DataFrame, spec: schemas.TableSpec, as_of:
     The source is read twice, for its keys and for its rows, so pass a
     written table when it is costly to compute. The repeated-key check rides
     on the written rows, which always run: on the key side alone it could be
-    skipped when the stored table turns out empty at run time.
+    skipped when the stored table turns out empty at run time. A source that
+    has ``one_row_per_key`` by the way it was made needs no check, which saves
+    a shuffle of it.
     """
     key = list(key or spec.key)
     src = _conform_written(source, spec, as_of, user)
     kept = target.join(src.select(*key), on=key, how="left_anti")
-    return kept.select(*spec.columns).unionByName(_fail_on_repeated_keys(src, key, spec.name))
+    written = src if one_row_per_key else _fail_on_repeated_keys(src, key, spec.name)
+    return kept.select(*spec.columns).unionByName(written)
 
 
 def _conform_written(source: DataFrame, spec: schemas.TableSpec, as_of: dt.datetime, user: str) -> DataFrame:

@@ -62,7 +62,7 @@ def quote_winners(t: Tables, scope: quotes.Scope, cfg: RunConfig,
     when they are already extracted."""
     if candidates is None:
         candidates = quote_candidates(t, scope, cfg, watermark)
-    return quotes.pick_winning_quotes(quotes.candidate_sets(candidates, scope.membership))
+    return quotes.winners_of_candidates(candidates, scope.membership)
 
 
 def customer_quotes(t: Tables, cfg: RunConfig, watermark: config.SyncWatermark | None = None) -> DataFrame:
@@ -97,7 +97,8 @@ def stage_quotes(run: Run, table: str, scope: quotes.Scope, spec: schemas.TableS
     run.stage(f"{table}_tied_winners", quotes.tied_winners(winners))
     layered = run.stage(f"{table}_layered",
                         quotes.layer_quote_levels(quotes.format_quotes(winners), key=spec.key).drop("source"))
-    return run.stage(table, relational.upsert(run.tables[table], layered, spec, cfg.as_of, cfg.user))
+    return run.stage(table, relational.upsert(run.tables[table], layered, spec, cfg.as_of, cfg.user,
+                                              one_row_per_key=True))
 
 
 def sync_run(run: Run, cfg: RunConfig, steps: tuple[str, ...] = ("product", "ship_to", "list_price",

@@ -82,6 +82,8 @@ class Warehouse:
         try:
             log = self.spark.read.schema(COMMIT_SCHEMA).json(self.log_path)
         except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             raise FileNotFoundError(f"no price book at {self.root}") from e
         rows = log.orderBy(F.col("seq").desc()).limit(1).collect()
         if not rows:

@@ -190,6 +190,38 @@ def test_ranking_equals_cancelling_then_five_group_extremes(spark, small_tables)
     assert bag(quotes.pick_winning_quotes(sets).collect()) == bag(steps.collect())
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_ranking_before_the_fan_out_changes_no_winner(spark, data_dir, folder):
+    t = read_tables(spark, os.path.join(data_dir, folder))
+    scope = quotes.customer_scope(t["product"], t["ship_to"], t["item_branch"], CFG)
+    candidates = sync.quote_candidates(t, scope, CFG, None)
+    after = quotes.pick_winning_quotes(quotes.candidate_sets(candidates, scope.membership))
+    before = quotes.winners_of_candidates(candidates, scope.membership)
+    assert before.columns == after.columns
+    assert bag(before.collect()) == bag(after.collect())
+
+
+def test_a_kept_book_goes_on_from_its_last_sync(spark, small_tables, scratch):
+    book = f"{scratch}/book"
+    days = [CFG.as_of - dt.timedelta(days=back) for back in (1, 0)]
+    for day in days:
+        found = runs.sync_kept_book(spark, small_tables, book, day)
+    assert bag(found.collect()) == bag(runs.replay_daily_syncs(spark, small_tables, CFG, days=2).collect())
+    head = Warehouse(spark, book).head()
+    assert (head.seq, head.sync_watermark) == (2, CFG.start_watermark())
+    with pytest.raises(ValueError, match="reads its source from"):
+        runs.sync_kept_book(spark, scratch, book)
+
+
+def test_a_quantity_beyond_an_integer_names_its_quote(spark, small_tables):
+    t = read_tables(spark, small_tables)
+    scope = quotes.customer_scope(t["product"], t["ship_to"], t["item_branch"], CFG)
+    winners = quotes.winners_of_candidates(sync.quote_candidates(t, scope, CFG, None), scope.membership).limit(1)
+    huge = winners.withColumn("qty_raw", F.lit(100 * 2**31))
+    with pytest.raises(Exception, match="quantity too large for a price row"):
+        quotes.format_quotes(huge).collect()
+
+
 def test_results_do_not_depend_on_partitioning(spark, small_tables):
     default = spark.conf.get("spark.sql.shuffle.partitions")
     try:
