@@ -3,6 +3,7 @@
 Known formats are found by patterns. A Markov model of characters then compares
 every other long string with two sources: secrets and ordinary identifiers. The
 log-likelihood ratio of its character pairs tells which one it rather comes from.
+The model learns from made samples of both sources and from the texts' own strings.
 
 All steps are Spark SQL functions. Positions count code points. A null text is
 empty and holds no secrets.
@@ -11,10 +12,13 @@ empty and holds no secrets.
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricebook.llm import secret_samples
+
 # Kinds of secrets in the order in which spans of one start are listed: pattern, group that holds the secret, and
 # the least length of that group.
 FORMATS = {
@@ -27,6 +31,8 @@ KINDS = [*FORMATS, RANDOM]
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+# Words of at least four letters, each with a capital or a short number at most, joined by case or by signs.
+ORDINARY = "^[/_=-]*+([A-Z]?+[a-z]{4,}+[0-9]{0,4}+[/_=-]*+)++$"
 # Mean log-likelihood ratio of a character pair from which a string counts as random.
 THRESHOLD = 0.5
 
@@ -70,20 +76,32 @@ def train(labelled: DataFrame, string_column: str = "string", label_column: str
     """Log-likelihood ratio of each character pair, secrets against ordinary strings.
 
     Counts all rows in Spark; only the counts of the alphabet's pairs reach the
-    driver. A pair is judged given its first character, with one added to every count.
+    driver. Made samples of many kinds are added, and the rows weigh as much as
+    those at most: texts often hold one kind of secret only. A pair is judged
+    given its first character, with one added to every count.
     """
     n = len(ALPHABET)
-    counts = {True: [1] * n * n, False: [1] * n * n}
+    counts = {}
+    for label, strings in ((True, secret_samples.secrets()), (False, secret_samples.identifiers())):
+        counts[label] = [1.0] * n * n
+        for string in strings:
+            code = [ALPHABET.index(c) for c in string]
+            for a, b in pairwise(code):
+                counts[label][a * n + b] += 1
     pairs = labelled.select(F.col(label_column).alias("secret"), F.explode(_pairs(F.col(string_column))).alias("pair"))
-    for row in pairs.where("secret IS NOT NULL AND pair >= 0").groupBy("secret", "pair").count().collect():
-        counts[row["secret"]][row["pair"]] += row["count"]
+    rows = pairs.where("secret IS NOT NULL AND pair >= 0").groupBy("secret", "pair").count().collect()
+    for label, made in counts.items():
+        own = [(r["pair"], r["count"]) for r in rows if r["secret"] == label]
+        weight = min(1.0, sum(made) / max(1, sum(k for _, k in own)))
+        for pair, k in own:
+            made[pair] += weight * k
     total = {label: [sum(c[i * n:(i + 1) * n]) for i in range(n)] for label, c in counts.items()}
     return [math.log(counts[True][i] / total[True][i // n]) - math.log(counts[False][i] / total[False][i // n])
             for i in range(n * n)]
 
 
 def labelled_strings(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """Samples for training, from all texts: values of known formats, and long words of letters only."""
+    """Samples for training, from all texts: values of known formats, and long strings made of words."""
     text = F.col(text_column)
     assign, group, least = FORMATS["assign"]
     values = F.when(text.rlike(assign), F.filter(F.regexp_extract_all(text, F.lit(assign), F.lit(group)),
@@ -94,7 +112,7 @@ def labelled_strings(docs: DataFrame, text_column: str = "text") -> DataFrame:
         F.transform(F.coalesce(values, F.array().cast("array<string>")),
                     lambda s: F.struct(s.alias("string"), F.lit(True).alias("secret"))),
         F.transform(strings, lambda s: F.struct(
-            s.alias("string"), F.when(s.rlike(known), True).when(s.rlike("^[A-Za-z]?[a-z]+$"), False).alias("secret"))))
+            s.alias("string"), F.when(s.rlike(known), True).when(s.rlike(ORDINARY), False).alias("secret"))))
     return docs.select(F.explode(either).alias("x")).select("x.string", "x.secret").where("secret IS NOT NULL")
 
 
