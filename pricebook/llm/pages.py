@@ -2,8 +2,8 @@
 
 A page's element tree is aligned with the tree of its host by simple tree
 matching. Slots whose text is the same on every page are the host's template;
-the container around most of the text that varies holds the articles. Elements
-that HTML names as menus, forms and the like are never content.
+all other text is content, in whichever container it stands. Elements that HTML
+names as menus, forms and the like are never content.
 
 Wrappers of a host are merged in any order and grouping: every task merges its
 own pages first, so a host of any size costs one small tree per task.
@@ -26,24 +26,34 @@ from pyspark.sql import functions as F
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
                    r"|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.I | re.S)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that are part of the text around them.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var".split())
-CONTAINERS = frozenset("html body main article section div center table tbody tr td".split())
 # What belongs to a page and not to its article: elements, and words in class, id or role.
 NOT_CONTENT = frozenset("head nav header footer aside form button select menu dialog iframe object".split())
 NOT_CONTENT_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb comment comments consent cookie footer header menu nav navigation "
     "newsletter notice popup promo related share sidebar social sponsored subscribe toolbar widget".split())
-# Share of a container's varying text from which one of its parts is looked into instead.
-MOST = 0.75
 # Pages from which text that never changes counts as template, and hosts whose trees a task holds at once.
 SEEN, HOSTS = 5, 1000
 
 
+def label(tag: str, attributes: str) -> str:
+    """An element's tag, a mark if its names speak against content, and its classes.
+
+    Ids and numbers are left out: they differ from page to page where elements are the same.
+    """
+    names = [(m[1].lower(), (m[2] or m[3] or m[4] or "").lower()) for m in NAMES.finditer(attributes)]
+    if not names:
+        return tag
+    mark = "" if NOT_CONTENT_NAMES.isdisjoint(re.split(r"[^a-z]+", " ".join(n for _, n in names))) else "x"
+    classes = re.sub(r"\d+", "", " ".join(n for kind, n in names if kind == "class"))
+    return f"{tag}.{mark}.{classes}" if mark or classes else tag
+
+
 def parse(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
     """The text blocks of a page in order, each with the labels of the elements around it."""
     stack, parts, at = [], [], 0
@@ -69,31 +79,30 @@ def parse(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
             continue
         if stack and (stack[-1] == "p" or stack[-1].partition(".")[0] == name in ("li", "td", "tr", "option", "dt", "dd")):
             stack.pop()
-        names = " ".join("".join(g) for g in NAMES.findall(m[4])).lower() if m[4] else ""
-        stack.append(f"{name}.{names}" if names else name)
+        stack.append(label(name, m[4]) if m[4] else name)
     parts.append(html[at:])
     yield from block()
 
 
 def is_content(label: str) -> bool:
     tag, _, names = label.partition(".")
-    return tag not in NOT_CONTENT and not (names and NOT_CONTENT_NAMES.intersection(re.split(r"[^a-z]+", names)))
+    return tag not in NOT_CONTENT and not names.startswith("x")
 
 
-# A node is [label, pages, characters, text or None if it varies, children]. Siblings of one label are one node.
+# A node is [label, pages, text, children], with 0 for no text and None for one that varies. Siblings of one label are
+# one node.
 
 
 def tree(blocks: list[tuple[tuple[str, ...], str]]) -> list:
-    root = ["", 1, 0, 0, []]
+    root = ["", 1, 0, []]
     for path, text in blocks:
         node = root
         for label in path:
-            child = next((c for c in node[4] if c[0] == label), None)
+            child = next((c for c in node[3] if c[0] == label), None)
             if child is None:
-                node[4].append(child := [label, 1, 0, 0, []])
+                node[3].append(child := [label, 1, 0, []])
             node = child
-        node[2] += len(text)
-        node[3] = crc32(text.encode("utf-8", "replace"), node[3])
+        node[2] = crc32(text.encode("utf-8", "replace"), node[2])
     return root
 
 
@@ -101,10 +110,10 @@ def matching(a: list, b: list) -> int:
     """Nodes in the largest matching of two trees that keeps labels, order and ancestors."""
     if a[0] != b[0]:
         return 0
-    row = [0] * (len(b[4]) + 1)
-    for x in a[4]:
+    row = [0] * (len(b[3]) + 1)
+    for x in a[3]:
         new = [0]
-        for j, y in enumerate(b[4]):
+        for j, y in enumerate(b[3]):
             new.append(max(row[j + 1], new[j], row[j] + matching(x, y)))
         row = new
     return row[-1] + 1
@@ -112,7 +121,7 @@ def matching(a: list, b: list) -> int:
 
 def merge(a: list, b: list) -> list:
     """One tree of two aligned ones, with the nodes that only one of them has."""
-    left, right = a[4], b[4]
+    left, right = a[3], b[3]
     if [x[0] for x in left] == [y[0] for y in right]:
         children = [merge(x, y) for x, y in zip(left, right, strict=True)]
     else:
@@ -133,43 +142,28 @@ def merge(a: list, b: list) -> list:
             else:
                 children.append(right[j])
                 j += 1
-    return [a[0], a[1] + b[1], a[2] + b[2], a[3] if a[3] == b[3] else None, children]
+    return [a[0], a[1] + b[1], a[2] if a[2] == b[2] else None, children]
 
 
-def varying(node: list) -> int:
-    """Characters of content below a node that differ from page to page."""
-    own = node[2] if node[3] is None or node[1] < SEEN else 0
-    return own + sum(varying(c) for c in node[4] if is_content(c[0]))
+def wrapper(host: list) -> dict:
+    """Paths of template text."""
+    fixed, other = set(), set()
 
+    def visit(node: list, at: tuple[str, ...]) -> None:
+        if node[2] != 0:
+            (fixed if node[2] is not None and node[1] >= SEEN else other).add(at)
+        for c in node[3]:
+            visit(c, (*at, c[0]))
 
-def wrapper(host: list) -> dict:
-    """Path of the container that holds the articles, and paths of template text inside it."""
-    path, node = [], host
-    while True:
-        total = varying(node)
-        child = max((c for c in node[4] if is_content(c[0])), key=varying, default=None)
-        if not total or child is None or child[0].partition(".")[0] not in CONTAINERS or varying(child) < MOST * total:
-            break
-        path.append(child[0])
-        node = child
-    fixed = []
-
-    def visit(node: list, at: list[str]) -> None:
-        if node[2] and node[3] is not None and node[1] >= SEEN:
-            fixed.append(at)
-        for c in node[4]:
-            visit(c, [*at, c[0]])
-
-    if total:
-        visit(node, path)
-    return {"root": path, "fixed": fixed}
+    visit(host, ())
+    # Nodes that pages hold in different orders may share a path.
+    return {"fixed": sorted(fixed - other)}
 
 
 def extract(html: str, rule: dict) -> str:
-    """The page's text inside the wrapper's container, without template text; blocks are lines."""
-    root, fixed = tuple(rule["root"]), {tuple(p) for p in rule["fixed"]}
+    """The page's content without template text; blocks are lines. A page of nothing else keeps its template text."""
     blocks = [(path, text) for path, text in parse(html) if all(map(is_content, path))]
-    return "\n".join(text for path, text in blocks if path[:len(root)] == root and path not in fixed)
+    return "\n".join([text for path, text in blocks if path not in rule["fixed"]] or [text for _, text in blocks])
 
 
 def _induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +202,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if html and rule not in rules:
                 if len(rules) > HOSTS:
                     rules.clear()
-                rules[rule] = json.loads(rule)
+                rules[rule] = {k: frozenset(map(tuple, v)) for k, v in json.loads(rule).items()}
             texts.append(extract(html, rules[rule]) if html else "")
         yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())],
                                          names=["id", "url", "text"])
