@@ -1,7 +1,7 @@
 """Main text of web pages by wrappers induced from the pages of each host.
 
 A page's element tree is aligned with the tree of its host by simple tree
-matching. Slots whose text is the same on every page are the host's template;
+matching. Slots whose text is the same in different articles are the host's template;
 all other text is content, in whichever container it stands. Elements that HTML
 names as menus, forms and the like are never content.
 
@@ -37,7 +37,7 @@ NOT_CONTENT = frozenset("head nav header footer aside form button select menu di
 NOT_CONTENT_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb comment comments consent cookie footer header menu nav navigation "
     "newsletter notice popup promo related share sidebar social sponsored subscribe toolbar widget".split())
-# Pages from which text that never changes counts as template, and hosts whose trees a task holds at once.
+# Different articles from which text that never changes counts as template, and hosts whose trees a task holds at once.
 SEEN, HOSTS = 5, 1000
 
 
@@ -89,18 +89,19 @@ def is_content(label: str) -> bool:
     return tag not in NOT_CONTENT and not names.startswith("x")
 
 
-# A node is [label, pages, text, children], with 0 for no text and None for one that varies. Siblings of one label are
-# one node.
+# A node is [label, pages, text, children, articles]. Text is 0 if there is none and None if it varies. Articles are hashes
+# of the pages' whole content, SEEN at most, so that copies of a page count once. Siblings of one label are one node.
 
 
 def tree(blocks: list[tuple[tuple[str, ...], str]]) -> list:
-    root = ["", 1, 0, []]
+    whole = crc32("\n".join(text for path, text in blocks if all(map(is_content, path))).encode("utf-8", "replace"))
+    root = ["", 1, 0, [], [whole]]
     for path, text in blocks:
         node = root
         for label in path:
             child = next((c for c in node[3] if c[0] == label), None)
             if child is None:
-                node[3].append(child := [label, 1, 0, []])
+                node[3].append(child := [label, 1, 0, [], [whole]])
             node = child
         node[2] = crc32(text.encode("utf-8", "replace"), node[2])
     return root
@@ -142,20 +143,32 @@ def merge(a: list, b: list) -> list:
             else:
                 children.append(right[j])
                 j += 1
-    return [a[0], a[1] + b[1], a[2] if a[2] == b[2] else None, children]
+    text = a[2] if a[2] == b[2] else None
+    # The smallest hashes stay, whatever the order of merging.
+    return [a[0], a[1] + b[1], text, children, sorted({*a[4], *b[4]})[:SEEN] if text else []]
+
+
+def varies(node: list) -> bool:
+    return node[2] is None or any(map(varies, node[3]))
 
 
 def wrapper(host: list) -> dict:
-    """Paths of template text."""
+    """Paths of template text.
+
+    It is the same in several articles, and stands on half of the pages at least that have the varying container around
+    it. What only near copies of one article hold, such as its table, doesn't.
+    """
     fixed, other = set(), set()
 
-    def visit(node: list, at: tuple[str, ...]) -> None:
+    def visit(node: list, at: tuple[str, ...], around: int) -> None:
+        if varies(node):
+            around = node[1]
         if node[2] != 0:
-            (fixed if node[2] is not None and node[1] >= SEEN else other).add(at)
+            (fixed if node[2] is not None and len(node[4]) >= SEEN and 2 * node[1] >= around else other).add(at)
         for c in node[3]:
-            visit(c, (*at, c[0]))
+            visit(c, (*at, c[0]), around)
 
-    visit(host, ())
+    visit(host, (), host[1])
     # Nodes that pages hold in different orders may share a path.
     return {"fixed": sorted(fixed - other)}
 
