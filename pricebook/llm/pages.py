@@ -2,8 +2,9 @@
 
 A page's element tree is aligned with the tree of its host by simple tree
 matching. Slots whose text is the same in different articles are the host's template;
-all other text is content, in whichever container it stands. Elements that HTML
-names as menus, forms and the like are never content.
+all other text is content, in whichever container it stands. Menus, forms and the
+like are never content. Elements whose class, id or role names such a thing aren't
+either, unless they hold most of the text on most pages that have them.
 
 Wrappers of a host are merged in any order and grouping: every task merges its
 own pages first, so a host of any size costs one small tree per task.
@@ -16,7 +17,9 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 from zlib import crc32
 
@@ -37,6 +40,8 @@ NOT_CONTENT = frozenset("head nav header footer aside form button select menu di
 NOT_CONTENT_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb comment comments consent cookie footer header menu nav navigation "
     "newsletter notice popup promo related share sidebar social sponsored subscribe toolbar widget".split())
+# Elements that aren't judged by their names.
+OUTER = frozenset("html body main article".split())
 # Different articles from which text that never changes counts as template, and hosts whose trees a task holds at once.
 SEEN, HOSTS = 5, 1000
 
@@ -49,7 +54,8 @@ def label(tag: str, attributes: str) -> str:
     names = [(m[1].lower(), (m[2] or m[3] or m[4] or "").lower()) for m in NAMES.finditer(attributes)]
     if not names:
         return tag
-    mark = "" if NOT_CONTENT_NAMES.isdisjoint(re.split(r"[^a-z]+", " ".join(n for _, n in names))) else "x"
+    words = re.split(r"[^a-z]+", " ".join(n for _, n in names))
+    mark = "" if tag in OUTER or NOT_CONTENT_NAMES.isdisjoint(words) else "x"
     classes = re.sub(r"\d+", "", " ".join(n for kind, n in names if kind == "class"))
     return f"{tag}.{mark}.{classes}" if mark or classes else tag
 
@@ -84,24 +90,36 @@ def parse(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
     yield from block()
 
 
-def is_content(label: str) -> bool:
-    tag, _, names = label.partition(".")
-    return tag not in NOT_CONTENT and not names.startswith("x")
+def candidates(html: str) -> list[tuple[tuple[str, ...], str]]:
+    """The page's text blocks outside menus, forms and the like."""
+    return [(path, text) for path, text in parse(html) if NOT_CONTENT.isdisjoint(x.partition(".")[0] for x in path)]
 
 
-# A node is [label, pages, text, children, articles]. Text is 0 if there is none and None if it varies. Articles are hashes
+@lru_cache(10_000)
+def named(path: tuple[str, ...]) -> list[tuple[str, ...]]:
+    """Paths of the elements around a block whose names speak against content."""
+    return [path[:depth] for depth, x in enumerate(path, 1) if x.partition(".")[2].startswith("x.")]
+
+
+# A node is [label, pages, text, children, articles, main]. Main counts the pages most of whose text it holds. Text is 0 if there is none and None if it varies. Articles are hashes
 # of the pages' whole content, SEEN at most, so that copies of a page count once. Siblings of one label are one node.
 
 
 def tree(blocks: list[tuple[tuple[str, ...], str]]) -> list:
-    whole = crc32("\n".join(text for path, text in blocks if all(map(is_content, path))).encode("utf-8", "replace"))
-    root = ["", 1, 0, [], [whole]]
+    size = Counter()
+    for path, text in blocks:
+        for outer in [(), *named(path)]:
+            size[outer] += len(text)
+    main = {path for path, n in size.items() if 2 * n > size[()]}
+    content = "\n".join(text for path, text in blocks if main.issuperset(named(path)))
+    whole = crc32(content.encode("utf-8", "replace"))
+    root = ["", 1, 0, [], [whole], 1]
     for path, text in blocks:
         node = root
-        for label in path:
+        for depth, label in enumerate(path, 1):
             child = next((c for c in node[3] if c[0] == label), None)
             if child is None:
-                node[3].append(child := [label, 1, 0, [], [whole]])
+                node[3].append(child := [label, 1, 0, [], [whole], int(path[:depth] in main)])
             node = child
         node[2] = crc32(text.encode("utf-8", "replace"), node[2])
     return root
@@ -145,7 +163,7 @@ def merge(a: list, b: list) -> list:
                 j += 1
     text = a[2] if a[2] == b[2] else None
     # The smallest hashes stay, whatever the order of merging.
-    return [a[0], a[1] + b[1], text, children, sorted({*a[4], *b[4]})[:SEEN] if text else []]
+    return [a[0], a[1] + b[1], text, children, sorted({*a[4], *b[4]})[:SEEN] if text else [], a[5] + b[5]]
 
 
 def varies(node: list) -> bool:
@@ -153,29 +171,30 @@ def varies(node: list) -> bool:
 
 
 def wrapper(host: list) -> dict:
-    """Paths of template text.
+    """Paths of template text, and of content whose names speak against it.
 
-    It is the same in several articles, and stands on half of the pages at least that have the varying container around
+    Template text is the same in several articles, and stands on half of the pages at least that have the varying container around
     it. What only near copies of one article hold, such as its table, doesn't.
     """
-    fixed, other = set(), set()
+    fixed, other, votes = set(), set(), Counter()
 
     def visit(node: list, at: tuple[str, ...], around: int) -> None:
         if varies(node):
             around = node[1]
         if node[2] != 0:
             (fixed if node[2] is not None and len(node[4]) >= SEEN and 2 * node[1] >= around else other).add(at)
+        votes[at] += 2 * node[5] - node[1]
         for c in node[3]:
             visit(c, (*at, c[0]), around)
 
     visit(host, (), host[1])
     # Nodes that pages hold in different orders may share a path.
-    return {"fixed": sorted(fixed - other)}
+    return {"fixed": sorted(fixed - other), "main": sorted(p for p, n in votes.items() if n > 0)}
 
 
 def extract(html: str, rule: dict) -> str:
     """The page's content without template text; blocks are lines. A page of nothing else keeps its template text."""
-    blocks = [(path, text) for path, text in parse(html) if all(map(is_content, path))]
+    blocks = [(path, text) for path, text in candidates(html) if rule["main"].issuperset(named(path))]
     return "\n".join([text for path, text in blocks if path not in rule["fixed"]] or [text for _, text in blocks])
 
 
@@ -192,7 +211,7 @@ def _induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
             if html:
-                page = tree(list(parse(html)))
+                page = tree(candidates(html))
                 hosts[host] = merge(hosts[host], page) if host in hosts else page
                 if len(hosts) > HOSTS:
                     yield flush()
