@@ -18,7 +18,7 @@ from pricebook.llm.storage import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the network, trained on the labelled ones, doesn't find toxic."""
+    """Documents that the network, trained on the labelled ones, doesn't find toxic; all, if the labels aren't of both kinds."""
     network = toxicity.fit(docs, read(spark, tables_dir, "labels"), usable=F.lit(True))
     return (toxicity.score_texts(docs, network, name="toxic_score").where("toxic_score < 0.5")
             .select(*docs.columns))

@@ -182,11 +182,13 @@ def _new(n_words: int, rng: np.random.Generator) -> dict:
 
 
 def train(texts: pa.Array, labels: np.ndarray, epochs: int = 12, batch: int = 256, rate: float = 0.01) -> Network:
-    """Fit the network: each epoch draws one window of every text, which carries the text's label."""
+    """Fit the network: each epoch draws one window of every text, which carries the text's label.
+
+    Without labels of both kinds there is nothing to tell apart: all texts then get one score below 0.5, not toxic.
+    """
     rng = np.random.default_rng(0)
     if len(labels) == 0 or labels.min() == labels.max():
-        # One label, or none at all: nothing to tell apart.
-        share = 0.5 if len(labels) == 0 else (labels.sum() + 1) / (len(labels) + 2)
+        share = 1 / (len(labels) + 3)
         return Network(np.zeros(0, np.uint64), _new(0, rng), np.array([0.0, 0.0, np.log(share / (1 - share))]))
     # Words of several texts get vectors of their own, the most frequent first.
     found = words.words(texts, words.NOT_ALPHANUMERIC, lower=True)
