@@ -25,10 +25,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group whose five-word shingles agree by 80 %: the one with the smallest id."""
-    groups = jaccard.similar_groups(docs, n=5, percent=80)
-    copies = stored(groups.where("doc_id != component_id").select("doc_id").distinct())
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group whose five-word shingles agree by 80 %: the one with the smallest id.
+
+    Rows get keys of their own, as ids may be missing or repeated. They are stored, so that each row keeps its key.
+    """
+    rows = stored(docs.withColumn("row_key", F.monotonically_increasing_id()))
+    groups = (jaccard.similar_groups(rows, n=5, percent=80, id_column="row_key").select("row_key", "component_id")
+              .join(rows.select("row_key", "doc_id"), "row_key"))
+    first = (groups.groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first"),
+                  F.count("*").alias("members"))
+             .where("members > 1").select("component_id", F.col("first.row_key").alias("kept")))
+    copies = stored(groups.join(first, "component_id").where("row_key != kept").select("row_key"))
+    return rows.join(copies, "row_key", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
