@@ -8,15 +8,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.llm import (
     decontaminate,
+    filter_audit,
     jaccard,
+    languages,
     neighbours,
     packing,
     pages,
+    ranked_search,
     secrets,
     sharding,
     substrings,
@@ -72,8 +75,11 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: counts of known formats, a digest of their places, and all places."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     found = secrets.find_secrets(docs, secrets.train(secrets.labelled_strings(docs)))
-    counts = [F.size(F.filter("formats", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(secrets.FORMATS)]
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("formats", lambda span: span["kind"] == kind)).cast("long")
+
+    counts = [count(kind).alias(f"n_{name}") for kind, name in enumerate(secrets.FORMATS)]
     return found.select("doc_id", *counts, F.sha2(secrets.listed(F.col("formats")), 256).alias("base_sha256"),
                         secrets.listed(F.col("secrets")).alias("spans"))
 
@@ -106,3 +112,21 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
     """Bytes and tokens of every document, and whether it exceeds a context of 4096 tokens."""
     return token_counts.count_tokens(read(spark, tables_dir, "documents"),
                                      tokenizer_file("piece_bpe_32k.model", tokenizer_dir), limit=4096)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that fit the words of each benchmark item best."""
+    return ranked_search.search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), k=10)
+
+
+def filter_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return filter_audit.interactions(filter_audit.patterns(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, from a network trained without the held-out ones."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    network = languages.fit(docs, usable=~F.expr(HELD_OUT))
+    return (languages.identify(docs.drop("lang"), network, name="lang_pred", score_name="score")
+            .select("doc_id", F.expr(HELD_OUT).alias("held_out"), "lang_pred", "score"))
