@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from functools import reduce
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from pricebook import config
@@ -18,3 +21,19 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{config.scratch_root(df.sparkSession)}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def one_by_one(parts: Iterable[tuple[DataFrame, Broadcast]]) -> DataFrame:
+    """The rows of all parts, each of which needs its own broadcast.
+
+    ``parts`` makes a part when asked for it. All but the last are then computed and
+    stored, and their broadcasts released, so the driver holds two at most.
+    """
+    done: list[DataFrame] = []
+    last = None
+    for part in parts:
+        if last is not None:
+            done.append(stored(last[0]))
+            last[1].unpersist()
+        last = part
+    return reduce(DataFrame.union, [*done, last[0]])
