@@ -179,23 +179,29 @@ def predict(network: Network, column: pa.Array) -> np.ndarray:
     return total / np.maximum(np.diff(at), 1)
 
 
-def fit(docs: DataFrame, usable: Column, sample_rows: int = 3000, passage: int = 512, id_column: str = "doc_id",
-        text_column: str = "text", language_column: str = "lang") -> Network:
+def fit(docs: DataFrame, usable: Column, sample_rows: int = 3000, per_language: int = 1000, most_languages: int = 200,
+        passage: int = 512, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> Network:
     """Train on one passage of at most ``passage`` characters from each of at most ``sample_rows`` documents.
 
-    ``usable`` is a condition on the documents. Every language gives its first
-    document before any gives its second, in the order of a hash of the ids,
-    which also places the passage in its text. Rows without a text or a language
-    teach nothing.
+    ``usable`` is a condition on the documents. The ``most_languages`` most frequent
+    languages are learned. Every one gives its first document before any gives its
+    second, and ``per_language`` at most, in the order of a hash of the ids, which
+    also places the passage in its text. Rows without a text or a language teach nothing.
     """
+    docs = docs.where(usable & F.col(language_column).isNotNull())
+    language = F.col(language_column).cast("string").alias("language")
+    known = docs.groupBy(language).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "language").limit(most_languages).collect()
+    # A lot below the language's share is drawn before rows are compared; it lets enough rows through.
+    shares = docs.sparkSession.createDataFrame([(r["language"], 4 * per_language / r["n"]) for r in known], "language string, share double")
     lot = F.xxhash64(id_column)
     text = F.col(text_column)
     place = F.pmod(lot, F.greatest(F.length(text) - passage, F.lit(0)) + 1).cast("int") + 1
-    rows = (docs.where(usable & F.col(language_column).isNotNull() & (F.length(text) > 0))
-            .select(F.col(language_column).cast("string").alias("language"), lot.alias("lot"),
-                    F.substring(text, place, F.lit(passage)).alias("passage")))
+    rows = (docs.where(F.length(text) > 0)
+            .select(language, lot.alias("lot"), F.substring(text, place, F.lit(passage)).alias("passage"))
+            .join(F.broadcast(shares), "language")
+            .where(F.pmod("lot", F.lit(1 << 30)) < F.col("share") * (1 << 30)))
     turn = F.row_number().over(Window.partitionBy("language").orderBy("lot", "passage"))
-    picked = (rows.withColumn("turn", turn).where(F.col("turn") <= sample_rows)
+    picked = (rows.withColumn("turn", turn).where(F.col("turn") <= per_language)
               .orderBy("turn", "lot", "language").limit(sample_rows).toArrow().combine_chunks())
     texts = picked.column("passage").combine_chunks() if picked.num_rows else pa.array([], pa.string())
     return train(texts, picked.column("language").to_pylist())
