@@ -92,13 +92,13 @@ def stage_quotes(run: Run, table: str, scope: quotes.Scope, spec: schemas.TableS
                  candidates: DataFrame | None = None) -> DataFrame:
     """Rank once, keep the winners, set aside keys with tied winners, then
     upsert. ``candidates`` are the scope's extracted candidates when another
-    step already has them."""
+    step already has them. Only the parts of the table that hold a layered quote are rewritten."""
     winners = run.stage(f"{table}_winners", quote_winners(run.tables, scope, cfg, watermark, candidates))
     run.stage(f"{table}_tied_winners", quotes.tied_winners(winners))
     layered = run.stage(f"{table}_layered",
                         quotes.layer_quote_levels(quotes.format_quotes(winners), key=spec.key).drop("source"))
-    return run.stage(table, relational.upsert(run.tables[table], layered, spec, cfg.as_of, cfg.user,
-                                              one_row_per_key=True))
+    return run.change(table, layered, lambda stored: relational.upsert(stored, layered, spec, cfg.as_of, cfg.user,
+                                                                       one_row_per_key=True))
 
 
 def sync_run(run: Run, cfg: RunConfig, steps: tuple[str, ...] = ("product", "ship_to", "list_price",

@@ -31,6 +31,8 @@ class TableSpec:
     not_null: tuple[str, ...] = ()
     lengths: tuple[tuple[str, int], ...] = ()
     audited: bool = False
+    # Columns that deal a large table to parts, which runs rewrite one by one.
+    part_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -96,6 +98,7 @@ QUOTE_PRICE = TableSpec(
     not_null=("quote_type", "quote_number", "quote_status", "sku", "st", "min_order_quantity"),
     lengths=_QUOTE_LENGTHS,
     audited=True,
+    part_by=("quote_number",),
 )
 
 # The dummy quote table has the quote table's columns; its key leaves out the
@@ -108,6 +111,7 @@ DUMMY_QUOTE_PRICE = TableSpec(
     not_null=QUOTE_PRICE.not_null,
     lengths=_QUOTE_LENGTHS,
     audited=True,
+    part_by=("quote_number",),
 )
 
 PRODUCT_ACTION = TableSpec(
