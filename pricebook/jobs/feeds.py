@@ -60,5 +60,6 @@ def research_group_feed(spark: SparkSession, tables_dir: str,
 def write_csv_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The product table written as a headed CSV feed, read back line by line."""
     product = read_tables(spark, tables_dir)["product"]
-    path = csv_feed.write_csv_feed(product, f"{new_warehouse_root(spark, 'feed')}/product")
-    return csv_feed.read_feed_lines(spark, path)
+    place = f"{new_warehouse_root(spark, 'feed')}/product"
+    csv_feed.write_csv_feed(product, place)
+    return csv_feed.read_feed_lines(spark, csv_feed.current_feed(spark, place))

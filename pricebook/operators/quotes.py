@@ -38,6 +38,8 @@ RAW_KEY = ("quote_type", "quote_number", "sku", "st", "qty_raw")
 # the SKU pass and in the line pass, in order of precedence.
 SKU_SET, SKU_PASS, LINE_PASS, STORED = "K", "S", "P", "stored"
 PRECEDENCE = (SKU_SET, SKU_PASS, LINE_PASS, STORED)
+# SKUs of a line that its quotes meet in one task.
+CHUNK_SKUS = 1000
 
 
 @dataclasses.dataclass(frozen=True)
@@ -179,6 +181,23 @@ def sku_candidates(candidates: DataFrame) -> DataFrame:
         F.col("code").alias("sku"), F.lit(None).cast("string").alias("ppl"), "st", *RAW_COLUMNS)
 
 
+def fan_out(line_rows: DataFrame, membership: DataFrame) -> DataFrame:
+    """One row per member SKU (``pass``, ``sku``) for rows of lines, whose code is in column ``code``.
+
+    A line's SKUs are cut into chunks, and its rows meet each chunk apart. So the
+    fan-out of one line with very many SKUs spreads over several tasks, also when
+    the members are too many to be sent to all of them.
+    """
+    members = membership.where(F.col("ppl").isNotNull()).select(
+        F.col("lookup").alias("pass"), F.col("ppl").alias("code"), "sku")
+    chunks = members.groupBy("code").agg(F.ceil(F.count(F.lit(1)) / CHUNK_SKUS).cast("int").alias("chunks"))
+    members = members.join(chunks, "code").select(
+        "pass", "code", "sku", F.pmod(F.xxhash64("sku"), "chunks").cast("int").alias("chunk"))
+    spread = (line_rows.join(chunks, "code")
+              .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).drop("chunks"))
+    return spread.join(members, ["code", "chunk"]).drop("chunk")
+
+
 def expand_line_quotes(candidates: DataFrame, membership: DataFrame) -> DataFrame:
     """Line-level candidates fanned out to member SKUs, in both passes.
 
@@ -186,8 +205,6 @@ def expand_line_quotes(candidates: DataFrame, membership: DataFrame) -> DataFram
     tracked or not; pass ``S`` gives a candidate every tracked SKU that sits
     in its line. Both passes come out of one equi-join on the line code.
     """
-    members = membership.where(F.col("ppl").isNotNull()).select(
-        F.col("lookup").alias("pass"), F.col("ppl").alias("code"), "sku")
     # Line-level candidates are few but each fans out to every SKU of its
     # line. Dealing them round-robin over all tasks first spreads that
     # fan-out, a popular line included, instead of leaving it to the tasks
@@ -195,30 +212,16 @@ def expand_line_quotes(candidates: DataFrame, membership: DataFrame) -> DataFram
     spark = candidates.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     line_rows = candidates.where(F.col("level") == "P").drop("level").repartition(parts)
-    return line_rows.join(members, "code", "inner").select(
+    return fan_out(line_rows, membership).select(
         "pass", "quote_type", "quote_number", "quote_status", "sku", F.col("code").alias("ppl"),
         "st", *RAW_COLUMNS)
 
 
 def candidate_sets(candidates: DataFrame, membership: DataFrame) -> DataFrame:
-    """Sets ``K``, ``S`` and ``P`` as one frame with a ``set`` column.
-
-    One pass over the candidates: they are left-joined on ``(level, code)``
-    to the line members. A SKU-level candidate matches no member and becomes
-    set ``K`` as it is; a line-level one becomes a row per member SKU and
-    pass, or none. Reading the candidates once keeps the source scan and its
-    joins from running twice.
-    """
-    members = membership.where(F.col("ppl").isNotNull()).select(
-        F.lit("P").alias("level"), F.col("ppl").alias("code"), F.col("lookup").alias("pass"),
-        F.col("sku").alias("member"))
-    joined = candidates.join(members, ["level", "code"], "left")
-    is_sku = F.col("level") == "S"
-    return joined.where(is_sku | F.col("member").isNotNull()).select(
-        F.when(is_sku, F.lit(SKU_SET)).otherwise(F.col("pass")).alias("set"),
-        "quote_type", "quote_number", "quote_status",
-        F.when(is_sku, F.col("code")).otherwise(F.col("member")).alias("sku"),
-        F.when(~is_sku, F.col("code")).alias("ppl"), "st", *RAW_COLUMNS)
+    """Sets ``K``, ``S`` and ``P`` as one frame with a ``set`` column: SKU-level
+    candidates as they are, and line-level ones as a row per member SKU and pass."""
+    return sku_candidates(candidates).unionByName(
+        expand_line_quotes(candidates, membership).withColumnRenamed("pass", "set"))
 
 
 def whole_quantity(qty_raw: Column) -> Column:
@@ -270,11 +273,18 @@ def winners_of_candidates(candidates: DataFrame, membership: DataFrame) -> DataF
     versions ranked per line first, and only the leaders fan out. A SKU of
     several lines then has their leaders ranked once more. The first ranking also
     deals a popular line's rows over all tasks, by quote, ship-to and quantity.
+    SKU-level quotes take no part in the fan-out, and are ranked once.
     """
-    rows = relational.drop_all_duplicates(candidates.where(whole_quantity(F.col("qty_raw"))), CANDIDATE_COLUMNS)
-    leaders = _leading(rows, ("level", "code", "quote_type", "quote_number", "st", "qty_raw"))
-    sets = candidate_sets(leaders, membership).select("set", *RANKED_COLUMNS)
-    return _without_unranked(_leading(sets, ("set", *RAW_KEY)))
+    rows = candidates.where(whole_quantity(F.col("qty_raw")))
+
+    def leaders(level: str) -> DataFrame:
+        once = relational.drop_all_duplicates(rows.where(F.col("level") == level), CANDIDATE_COLUMNS)
+        return _leading(once, ("code", "quote_type", "quote_number", "st", "qty_raw"))
+
+    lines = fan_out(leaders("P").drop("level"), membership).select(
+        F.col("pass").alias("set"), "quote_type", "quote_number", "quote_status", "sku", F.col("code").alias("ppl"),
+        "st", *RAW_COLUMNS)
+    return _without_unranked(sku_candidates(leaders("S")).unionByName(_leading(lines, ("set", *RAW_KEY))))
 
 
 def _units(qty_raw: Column) -> Column:

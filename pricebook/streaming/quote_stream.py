@@ -22,7 +22,7 @@ from pricebook import config, schemas
 from pricebook.config import RunConfig
 from pricebook.operators import quotes
 from pricebook.plans import sync
-from pricebook.plans.warehouse import Warehouse
+from pricebook.plans.warehouse import HeadMovedError, Warehouse
 
 
 def apply_batch(warehouse: Warehouse, lines: DataFrame, batch_id: int, cfg: RunConfig,
@@ -61,7 +61,12 @@ def start_quote_stream(spark: SparkSession, source: str, warehouse: Warehouse, c
     def on_batch(df: DataFrame, batch_id: int) -> None:
         # Spark writes the query's id before its first batch; a restart keeps it, a new checkpoint gets another.
         stream_id = spark.read.json(f"{checkpoint}/metadata").first()["id"]
-        apply_batch(warehouse, df, batch_id, cfg.at(clock()) if clock else cfg, watermark, stream_id)
+        while True:
+            try:
+                apply_batch(warehouse, df, batch_id, cfg.at(clock()) if clock else cfg, watermark, stream_id)
+                return
+            except HeadMovedError:
+                continue  # A nightly run committed meanwhile: apply the batch to what it left.
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
