@@ -56,7 +56,7 @@ def active_ship_tos(ship_to: DataFrame) -> DataFrame:
     return ship_to.where(F.col("status") == "S").select("st")
 
 
-def _stocked_branches(item_branch: DataFrame, cfg: config.RunConfig) -> DataFrame:
+def live_branches(item_branch: DataFrame, cfg: config.RunConfig) -> DataFrame:
     """Branch records that keep a SKU live: an in-country branch whose stocking
     type is set and not discontinued. A null stocking type does not qualify."""
     return item_branch.where(
@@ -70,7 +70,7 @@ def live_codes(codes: DataFrame, item_branch: DataFrame, cfg: config.RunConfig,
                column: str = "code") -> DataFrame:
     """The rows of ``codes`` whose ``column`` one qualifying branch stocks.
     One such branch is enough, whatever the others say."""
-    stocked = _stocked_branches(item_branch, cfg).select(F.trim("sku").alias("_sku"))
+    stocked = live_branches(item_branch, cfg).select(F.trim("sku").alias("_sku"))
     return codes.join(stocked, codes[column] == stocked["_sku"], "left_semi")
 
 
@@ -87,7 +87,7 @@ def sku_line_map(product: DataFrame, item_branch: DataFrame, cfg: config.RunConf
     SKU of active lines, tracked or not. A SKU can sit in several lines; a
     blank line is null and appears only under ``S``.
     """
-    stocked = _stocked_branches(item_branch, cfg).select(
+    stocked = live_branches(item_branch, cfg).select(
         F.trim("sku").alias("sku"), code("ppl").alias("ppl"))
     by_sku = (stocked.join(active_codes(product, "S"), stocked["sku"] == F.col("code"), "left_semi")
               .select(F.lit("S").alias("lookup"), "sku", "ppl"))

@@ -87,16 +87,21 @@ def quarantine_lines(run: Run, cfg: RunConfig, watermark: config.SyncWatermark |
     run.stage("quote_line_quarantine", quotes.validate_quote_lines(lines if changed is None else lines.where(changed)))
 
 
+def stage_layered(run: Run, table: str, scope: quotes.Scope, spec: schemas.TableSpec, cfg: RunConfig,
+                  watermark: config.SyncWatermark | None, candidates: DataFrame | None = None) -> DataFrame:
+    """Rank once, keep the winners, set aside keys with tied winners, and layer what is left: the rows to write.
+    ``candidates`` are the scope's extracted candidates when another step already has them."""
+    winners = run.stage(f"{table}_winners", quote_winners(run.tables, scope, cfg, watermark, candidates))
+    run.stage(f"{table}_tied_winners", quotes.tied_winners(winners))
+    return run.stage(f"{table}_layered",
+                     quotes.layer_quote_levels(quotes.format_quotes(winners), key=spec.key).drop("source"))
+
+
 def stage_quotes(run: Run, table: str, scope: quotes.Scope, spec: schemas.TableSpec,
                  cfg: RunConfig, watermark: config.SyncWatermark | None,
                  candidates: DataFrame | None = None) -> DataFrame:
-    """Rank once, keep the winners, set aside keys with tied winners, then
-    upsert. ``candidates`` are the scope's extracted candidates when another
-    step already has them. Only the parts of the table that hold a layered quote are rewritten."""
-    winners = run.stage(f"{table}_winners", quote_winners(run.tables, scope, cfg, watermark, candidates))
-    run.stage(f"{table}_tied_winners", quotes.tied_winners(winners))
-    layered = run.stage(f"{table}_layered",
-                        quotes.layer_quote_levels(quotes.format_quotes(winners), key=spec.key).drop("source"))
+    """Upsert the scope's winning quotes. Only the parts of the table that hold one of them are rewritten."""
+    layered = stage_layered(run, table, scope, spec, cfg, watermark, candidates)
     return run.change(table, layered, lambda stored: relational.upsert(stored, layered, spec, cfg.as_of, cfg.user,
                                                                        one_row_per_key=True))
 
@@ -144,8 +149,9 @@ def run_sync(warehouse: Warehouse, cfg: RunConfig) -> Tables:
     return warehouse.tables()
 
 
-def run_steps(warehouse: Warehouse, cfg: RunConfig, steps: tuple[str, ...]) -> Tables:
-    """Some sync steps alone, committed without moving the watermark."""
+def run_steps(warehouse: Warehouse, cfg: RunConfig, steps: tuple[str, ...],
+              sync_watermark: config.SyncWatermark | None = None) -> Tables:
+    """Some sync steps alone. The watermark stays where it is unless one is given."""
     run = sync_run(warehouse.begin("sync-" + "-".join(steps)), cfg, steps)
-    run.commit()
+    run.commit(**({"sync_watermark": sync_watermark} if sync_watermark else {}))
     return warehouse.tables()

@@ -13,7 +13,7 @@ def canon(v):
     if isinstance(v, decimal.Decimal):
         return format(v.normalize(), "f") if v != 0 else "0"
     if isinstance(v, (dt.datetime, dt.date)):
-        return v.isoformat(sep=" ")
+        return str(v)
     if isinstance(v, (list, tuple)):
         return tuple(canon(x) for x in v)
     return v
