@@ -28,6 +28,8 @@ WIDTH, STATE = 12, 8
 PAIRS = 512
 BATCH = 2048
 MOST_WORDS = 30_000
+# Steps of training, and how much the weights shrink in each.
+STEPS, DECAY = 144, 0.01
 
 
 @dataclasses.dataclass
@@ -181,8 +183,8 @@ def _new(n_words: int, rng: np.random.Generator) -> dict:
     return p | {k: np.zeros(n, np.float32) for k, n in (("b", 6 * STATE), ("c0", 3 * STATE), ("c1", 3 * STATE), ("bias", 1))}
 
 
-def train(texts: pa.Array, labels: np.ndarray, epochs: int = 12, batch: int = 256, rate: float = 0.01) -> Network:
-    """Fit the network: each epoch draws one window of every text, which carries the text's label.
+def train(texts: pa.Array, labels: np.ndarray, steps: int = STEPS, batch: int = 256, rate: float = 0.01) -> Network:
+    """Fit the network in a fixed number of steps. In turn every text gives one of its windows, which carries the text's label.
 
     Without labels of both kinds there is nothing to tell apart: all texts then get one score below 0.5, not toxic.
     """
@@ -202,25 +204,22 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 12, batch: int = 25
     x = read(texts, known)
     text, begin, length = windows(x.first)
     network = Network(known, _new(len(known), rng))
-    p, m, v, step = network.p, {}, {}, 0
+    p, m, v = network.p, {}, {}
     start = np.searchsorted(text, np.arange(len(labels)))
     count = np.bincount(text, minlength=len(labels))
     full = np.flatnonzero(count)
-    total = epochs * -(-len(full) // batch)
-    for _ in range(epochs):
-        chosen = rng.permutation(full)
-        chosen = start[chosen] + (rng.random(len(chosen)) * count[chosen]).astype(np.int64)
-        for k in range(0, len(chosen), batch):
-            own = chosen[k:k + batch]
-            step += 1
-            # Only the words of this batch are needed.
-            used, local = np.unique(_steps(begin[own], length[own], x), return_inverse=True)
-            g = gradients(p, *_part(p, x, used), local.reshape(WINDOW, -1) + (used[0] != 0), labels[text[own]])
-            for name, grad in g.items():
-                m[name] = 0.9 * m.get(name, 0) + 0.1 * grad
-                v[name] = 0.99 * v.get(name, 0) + 0.01 * grad * grad
-                change = (m[name] / (1 - 0.9**step)) / (np.sqrt(v[name] / (1 - 0.99**step)) + 1e-6)
-                p[name] -= (rate * (1 - 0.9 * step / total) * (change + 0.01 * p[name])).astype(np.float32)
+    turns = -(-steps * batch // max(1, len(full)))
+    text_of_turn = np.concatenate([rng.permutation(full) for _ in range(turns)])[:steps * batch]
+    chosen = start[text_of_turn] + (rng.random(len(text_of_turn)) * count[text_of_turn]).astype(np.int64)
+    for step, own in enumerate(chosen.reshape(-1, batch) if len(full) else (), 1):
+        # Only the words of this batch are needed.
+        used, local = np.unique(_steps(begin[own], length[own], x), return_inverse=True)
+        g = gradients(p, *_part(p, x, used), local.reshape(WINDOW, -1) + (used[0] != 0), labels[text[own]])
+        for name, grad in g.items():
+            m[name] = 0.9 * m.get(name, 0) + 0.1 * grad
+            v[name] = 0.99 * v.get(name, 0) + 0.01 * grad * grad
+            change = (m[name] / (1 - 0.9**step)) / (np.sqrt(v[name] / (1 - 0.99**step)) + 1e-6)
+            p[name] -= (rate * (1 - 0.9 * step / steps) * (change + DECAY * p[name])).astype(np.float32)
     best, windows_of = score_windows(network, x, len(labels))
     network.final = _logistic(best[full], np.log(windows_of[full]), labels[full])
     return network
