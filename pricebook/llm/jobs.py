@@ -94,10 +94,10 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sixteen shards of equal row counts in which equal texts lie together."""
     text = F.coalesce("text", F.lit(""))
     docs = read(spark, tables_dir, "documents")
-    placed = sharding.assign_shards(docs.select("doc_id", F.xxhash64(text).alias("group")), n_shards=16)
-    sizes = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return sizes.join(placed, "doc_id").select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-                                               F.lit(None).cast("int").alias("grown_shard"))
+    docs = docs.select("doc_id", F.xxhash64(text).alias("group"), (F.octet_length(text) + 1).cast("long").alias("size"),
+                       F.crc32(text).alias("text_crc32"))
+    return sharding.assign_shards(docs, n_shards=16, keep=["size", "text_crc32"]).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:

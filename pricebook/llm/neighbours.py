@@ -24,6 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricebook.llm.storage import one_by_one
+
 QUERY_BYTES = 32 << 20
 # Bits for each component of a query; the vectors have one.
 PLANES = 6
@@ -139,15 +141,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: str =
     queries = queries.select(*columns).dropna()
     total = queries.agg(F.sum(8 * F.size("vector") + 8)).first()[0] or 0
     n_blocks = -(-total // QUERY_BYTES) or 1
-    found = None
-    for block in range(n_blocks):
+
+    def part(block: int):
         own = queries.where(F.pmod(F.xxhash64("id"), F.lit(n_blocks)) == block).toArrow().combine_chunks()
         lists = own.column("vector").combine_chunks()
         ids = own.column("id").to_numpy()
         shared = vectors.sparkSession.sparkContext.broadcast(
             {d: (ids[rows], matrix) for d, (rows, matrix) in matrices(lists).items()} if own.num_rows else {})
-        part = vectors.mapInArrow(_search(shared, k), "query_id long, id long, score double")
-        found = part if found is None else found.union(part)
+        return vectors.mapInArrow(_search(shared, k), "query_id long, id long, score double"), shared
+
+    found = one_by_one(part(block) for block in range(n_blocks))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_column), "score"))

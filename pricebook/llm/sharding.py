@@ -11,6 +11,7 @@ pairs, so a group of any size costs a row per member.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -47,7 +48,7 @@ def _round(rows: DataFrame, quota: list[int], number: int) -> DataFrame:
     # A group moves as a whole; one that no shard can take as a whole moves in part.
     whole = F.col("members") <= _pick([room.get(s, 0) for s in range(len(quota))], F.col("aim"))
     lot = F.when(whole, _unit("group", F.lit(number))).otherwise(_unit("id", F.lit(number)))
-    return rows.select("id", "group", "linked", F.when(moving & (lot < _pick(share, F.col("aim"))), F.col("aim"))
+    return rows.select("id", "group", "linked", "kept", F.when(moving & (lot < _pick(share, F.col("aim"))), F.col("aim"))
                        .otherwise(F.col("shard")).alias("shard"))
 
 
@@ -67,19 +68,20 @@ def _number(rows: DataFrame, *order: str) -> DataFrame:
 
 
 def assign_shards(docs: DataFrame, n_shards: int = 16, id_column: str = "doc_id",
-                  group_column: str = "group") -> DataFrame:
+                  group_column: str = "group", keep: Sequence[str] = ()) -> DataFrame:
     """Deal documents to ``n_shards`` shards whose row counts differ by one at most.
 
     Rows with equal, non-null values in ``group_column`` are linked. Returns the
-    id, ``shard`` (from 0) and ``slot``, the row's place in its shard, without
-    gaps. Ids must be unique; a null id counts as one.
+    id, the columns in ``keep``, which should be small, ``shard`` (from 0) and
+    ``slot``, the row's place in its shard, without gaps. Every row is placed once,
+    also where ids are missing or repeated.
     """
     config.scratch_root(docs.sparkSession)
     rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(group_column).alias("group"),
-                       F.col(group_column).isNotNull().alias("linked"))
+                       F.col(group_column).isNotNull().alias("linked"), F.struct(F.lit(0), *keep).alias("kept"))
     sizes = rows.where("linked").groupBy("group").agg(F.count("*").alias("members")).where("members > 1")
     rows = (rows.join(sizes.select("group", F.lit(True).alias("several")), "group", "left")
-            .select("id", "group", (F.col("linked") & F.col("several").isNotNull()).alias("linked"),
+            .select("id", "group", "kept", (F.col("linked") & F.col("several").isNotNull()).alias("linked"),
                     F.pmod(F.xxhash64("id"), F.lit(n_shards)).cast("int").alias("shard"))
             .checkpoint())
     total = rows.count()
@@ -99,7 +101,7 @@ def assign_shards(docs: DataFrame, n_shards: int = 16, id_column: str = "doc_id"
     spare = F.when(excess >= 0, excess + _pick(beyond, F.col("shard")))
     to = sum(((F.col("spare") >= g).cast("int") for g in gaps[1:]), start=F.lit(0))
     return (placed.withColumn("slot", slot).withColumn("spare", spare).withColumn("to", to)
-            .select(F.col("id").alias(id_column),
+            .select(F.col("id").alias(id_column), *(F.col(f"kept.`{c}`") for c in keep),
                     F.when(F.col("spare").isNull(), F.col("shard")).otherwise(F.col("to")).cast("int").alias("shard"),
                     F.when(F.col("spare").isNull(), F.col("slot"))
                     .otherwise(_pick([*size, 0], F.col("to")) + F.col("spare") - _pick(gaps, F.col("to")))
