@@ -4,7 +4,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from pricebook import config, schemas
@@ -243,6 +242,16 @@ def test_seed_codes_stay_text(spark, scratch):
     assert out == {"001": "LAB", "1E3": "BID"}
 
 
+def test_a_second_load_of_a_seed_list_changes_nothing(spark, scratch):
+    path = f"{scratch}/seed.txt"
+    with open(path, "w", newline="") as f:
+        f.write("001\r\nB2\r\n")
+    codes = seeds.read_seed_codes(spark, path)
+    once = seeds.seed_products(spark.createDataFrame([], PRODUCT), codes, AS_OF)
+    again = seeds.seed_products(once, codes, AS_OF + dt.timedelta(days=1))
+    assert sorted(again.collect()) == sorted(once.collect()) and once.count() == 2
+
+
 def test_ship_to_seed_rejects_non_integers(spark, scratch):
     path = f"{scratch}/st.txt"
     with open(path, "w", newline="") as f:
@@ -279,10 +288,6 @@ def test_constraint_counts(spark):
     assert out["not_null:discontinued"] == 0
 
 
-def test_no_python_exception_type_leaks():
-    assert PythonException is not None
-
-
 def test_jdbc_upsert_merges_by_key_and_repeats_harmlessly(spark):
     url = "jdbc:derby:memory:pricebook_rules_test;create=true"
     stored = _stored(spark, [
