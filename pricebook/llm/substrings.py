@@ -1,16 +1,19 @@
 """Removal of passages that repeat earlier text, found with compressed full-text indexes.
 
-Documents are cut into windows of consecutive words. A window goes to the shard
-named by the smallest hash among its short word runs, its anchor; equal windows
-have equal anchors, so all copies of a passage meet in one shard, and neighbouring
-windows of one anchor travel as one segment. Anchors that occur once are left out.
-
-A shard indexes its distinct segments: a Burrows-Wheeler transform in a wavelet
-matrix of packed bits. Backward search narrows the interval of matching suffixes
-for all windows at once, word by word; windows that match nothing but themselves
-drop out early, and those that match in full report their first occurrence.
-
-Null texts have no words and keep nothing.
+Documents are cut into windows of consecutive words. A window belongs to the
+smallest hash among its short word runs, its anchor; equal windows have equal
+anchors, and neighbouring windows of one anchor form one segment. Segments whose
+anchor occurs nowhere else are left out. Of equal segments all but the first are
+repeats as a whole, so only the first goes on, however many copies there are.
+
+The rest is dealt by anchor to shards of a bounded number of words. A shard indexes
+its segments: their Burrows-Wheeler transform in a wavelet matrix of packed bits, and
+the places of every eighth suffix. Backward search computes how far the text at each
+place matches elsewhere, up to the length of a window, for all places at once: it
+narrows the interval of matching suffixes word by word, and places that match
+nothing but themselves drop out. Matches of full length that begin earlier are
+reported as intervals of words. An anchor with more words than a shard may hold has
+its windows grouped by their hashes instead, which Spark spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -19,27 +22,42 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.llm import words
+from pricebook.llm.storage import stored
 
 ANCHOR = 8
 SHARD_WORDS = 1 << 20
+# Of the suffixes' places, an index keeps one in so many.
+SAMPLED = 8
+# Segments are told apart by polynomials of their word runs with this base, in 64-bit arithmetic.
+BASE = 0x9E3779B97F4A7C15
+
 
+def digests(run: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the word runs ``first:end``, for many such spans at once."""
+    powers = np.full(len(run) + 1, BASE, np.uint64)
+    inverse = np.full(len(run) + 1, pow(BASE, -1, 1 << 64), np.uint64)
+    powers[0] = inverse[0] = 1
+    before = np.append(np.uint64(0), np.cumsum(run * np.cumprod(powers)[:-1], dtype=np.uint64))
+    return words.mixed((before[end] - before[first]) * np.cumprod(inverse)[first])
 
-def anchors(found: words.Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+
+def anchors(found: words.Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Segments of consecutive windows with one anchor.
 
-    Returns the anchor, the first window's first word, the number of windows, and
-    whether windows of the segment may equal each other.
+    Returns the anchor, the first window's first word, the number of windows, a hash
+    of the content, and whether windows of the segment may equal each other.
     """
     short = min(ANCHOR, window)
     run = words.runs(found.hashes, short)
     n = len(found.hashes) - window + 1
     none = np.zeros(0, np.int64)
     if n <= 0:
-        return none.astype(np.uint64), none, none, none.astype(bool)
+        return none.astype(np.uint64), none, none, none.astype(np.uint64), none.astype(bool)
     span, least = window - short + 1, run
     width = 1
     while 2 * width <= span:
@@ -49,7 +67,7 @@ def anchors(found: words.Words, window: int) -> tuple[np.ndarray, np.ndarray, np
     whole = words.complete(found.first, window, n)
     place = np.flatnonzero(whole)
     if not len(place):
-        return none.astype(np.uint64), none, none, none.astype(bool)
+        return none.astype(np.uint64), none, none, none.astype(np.uint64), none.astype(bool)
     new = np.append(True, (place[1:] != place[:-1] + 1) | (least[place[1:]] != least[place[:-1]]))
     # Consecutive windows on both sides of a text's end can't both be whole, so a segment never crosses it.
     start = np.flatnonzero(new)
@@ -59,7 +77,8 @@ def anchors(found: words.Words, window: int) -> tuple[np.ndarray, np.ndarray, np
     for apart in range(1, span):
         same[1:-apart] |= run[:-apart] == run[apart:]
     same = np.cumsum(same)
-    return least[first], first, count, (count > span) | (same[first + count + span - 1] > same[first])
+    end = first + count + span - 1
+    return least[first], first, count, digests(run, first, end), (count > span) | (same[end] > same[first])
 
 
 class Bits:
@@ -75,11 +94,14 @@ class Bits:
         low = (np.uint64(1) << (place & 63).astype(np.uint64)) - np.uint64(1)
         return self.before[block] + np.bitwise_count(self.packed[block] & low)
 
+    def has(self, place: np.ndarray) -> np.ndarray:
+        return (self.packed[place >> 6] >> (place & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
+
 
 class Index:
-    """FM-index of a text of small integers for patterns of up to ``depth`` symbols. Symbol 0 ends segments."""
+    """FM-index of a text of small integers. Symbol 0 ends segments."""
 
-    def __init__(self, text: np.ndarray, depth: int):
+    def __init__(self, text: np.ndarray):
         n = len(text)
         # Suffixes are sorted by twice as many symbols in each round.
         rank, length = text.astype(np.int64), 1
@@ -87,14 +109,19 @@ class Index:
             after = np.zeros(n, np.int64)
             after[:max(0, n - length)] = rank[length:] + 1
             key = rank * (n + 2 + int(rank.max())) + after
-            self.suffixes = np.argsort(key, kind="stable")
-            ordered = key[self.suffixes]
+            suffixes = np.argsort(key, kind="stable")
+            ordered = key[suffixes]
             rank = np.empty(n, np.int64)
-            rank[self.suffixes] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1]))
+            rank[suffixes] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1]))
             length *= 2
-            if length > depth or rank[self.suffixes[-1]] == n - 1:
+            if rank[suffixes[-1]] == n - 1:
                 break
-        symbols = text[self.suffixes - 1]
+        # The first place of each segment is kept too, so no walk back leaves its segment.
+        place = np.arange(n)
+        begin = np.maximum.accumulate(np.where(np.append(0, text[:-1]) == 0, place, 0))
+        kept = ((place - begin) % SAMPLED == 0)[suffixes]
+        self.kept, self.sample = Bits(kept), suffixes[kept]
+        symbols = text[suffixes - 1]
         self.less = np.append(0, np.cumsum(np.bincount(text)))
         self.levels = []
         for bit in reversed(range(max(1, int(text.max()).bit_length()))):
@@ -112,6 +139,25 @@ class Index:
             a, b = np.where(up, zeros + ones_a, a - ones_a), np.where(up, zeros + ones_b, b - ones_b)
         return self.less[symbol] + a - start, self.less[symbol] + b - start
 
+    def back(self, row: np.ndarray) -> np.ndarray:
+        """For suffixes given by their rank, the ranks of those that begin one symbol earlier."""
+        symbol, at = np.zeros(len(row), np.int64), row
+        for bit, bits, zeros in self.levels:
+            up, ones = bits.has(at), bits.ones(at)
+            symbol |= up.astype(np.int64) << bit
+            at = np.where(up, zeros + ones, at - ones)
+        return self.extend(symbol, row, row)[0]
+
+    def places(self, row: np.ndarray) -> np.ndarray:
+        """Where in the text the suffixes of these ranks begin."""
+        out, open_, steps = np.zeros(len(row), np.int64), np.arange(len(row)), 0
+        while len(open_):
+            known = self.kept.has(row)
+            out[open_[known]] = self.sample[self.kept.ones(row[known])] + steps
+            open_, row = open_[~known], self.back(row[~known])
+            steps += 1
+        return out
+
     def first(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """The first place in the text of each interval's suffixes."""
         distinct, which = np.unique(low, return_inverse=True)
@@ -119,18 +165,18 @@ class Index:
         size[which] = high - low
         start = np.cumsum(size) - size
         rows = np.repeat(distinct - start, size) + np.arange(int(size.sum()))
-        return np.minimum.reduceat(self.suffixes[rows], start)[which]
+        return np.minimum.reduceat(self.places(rows), start)[which]
 
 
 def repeated(segments: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Windows of distinct segments that also start earlier in them: the segment, the window's place in it."""
-    size = np.array([len(s) // 4 for s in segments])
+    """Windows of segments that also start earlier in them: the segment, the window's place in it."""
+    size = np.array([len(s) // 8 for s in segments])
     start = np.cumsum(size + 1) - size - 1
     inside = np.ones(int(size.sum()) + len(size), dtype=bool)
     inside[start + size] = False
     text = np.zeros(len(inside), np.int64)
-    text[inside] = np.unique(np.frombuffer(b"".join(segments), dtype=np.uint32), return_inverse=True)[1] + 1
-    index = Index(text, window)
+    text[inside] = np.unique(np.frombuffer(b"".join(segments), dtype=np.uint64), return_inverse=True)[1] + 1
+    index = Index(text)
     count = size - window + 1
     owner = np.repeat(np.arange(len(size)), count)
     place = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
@@ -150,52 +196,62 @@ def _segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
     for whole in batches:
         for batch in words.slices(whole):
             found = words.words(batch.column("text"))
-            anchor, start, n, again = anchors(found, window)
+            anchor, start, n, digest, again = anchors(found, window)
             text = np.searchsorted(found.first, start, side="right") - 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor.view(np.int64)), batch.column("id").take(pa.array(text)),
-                 pa.array(start - found.first[text], pa.int32()), pa.array(n, pa.int32()),
-                 pa.array(again)],
-                names=["anchor", "id", "start", "n", "again"])
+                [pa.array(anchor.view(np.int64)), pa.array(digest.view(np.int64)), batch.column("key").take(pa.array(text)),
+                 pa.array(start - found.first[text], pa.int32()), pa.array(n, pa.int32()), pa.array(again)],
+                names=["anchor", "digest", "key", "start", "n", "again"])
+
+
+def _listed(batch: pa.RecordBatch) -> tuple[words.Words, pa.StructArray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of a batch, its listed segments, and each one's text, first word and number of windows."""
+    found, listed = words.words(batch.column("text")), batch.column("segments")
+    flat = listed.flatten()
+    text = np.repeat(np.arange(batch.num_rows), listed.value_lengths().to_numpy())
+    return found, flat, text, found.first[text] + flat.field("start").to_numpy(), flat.field("n").to_numpy()
 
 
 def _contents(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The words of each document's listed segments, as 32-bit hashes."""
+    """The words of each document's listed segments, as hashes."""
     for whole in batches:
         for batch in words.slices(whole):
-            found = words.words(batch.column("text"))
-            data = found.hashes.astype(np.uint32).tobytes()
-            listed = batch.column("segments")
-            rows, flat = listed.value_lengths().to_numpy(), listed.flatten()
-            text = np.repeat(np.arange(batch.num_rows), rows)
-            start, n = flat.field("start").to_numpy(), flat.field("n").to_numpy()
-            begin = (found.first[text] + start).tolist()
-            contents = [data[4 * b:4 * (b + k + window - 1)] for b, k in zip(begin, n.tolist(), strict=True)]
+            found, flat, text, begin, n = _listed(batch)
+            data = found.hashes.tobytes()
+            contents = [data[8 * b:8 * (b + k + window - 1)] for b, k in zip(begin.tolist(), n.tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [flat.field("anchor"), batch.column("key").take(pa.array(text)), flat.field("start"),
+                 pa.array(contents, pa.binary())], names=["anchor", "key", "start", "words"])
+
+
+def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Every window of each document's listed segments, as a segment of its own."""
+    for whole in batches:
+        for batch in words.slices(whole):
+            found, flat, text, begin, n = _listed(batch)
+            row = np.repeat(np.arange(len(n)), n)
+            at = begin[row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
             yield pa.RecordBatch.from_arrays(
-                [flat.field("anchor"), batch.column("id").take(pa.array(text)), pa.array(start, pa.int32()),
-                 pa.array(contents, pa.binary())], names=["anchor", "id", "start", "words"])
+                [flat.field("anchor").take(pa.array(row)), pa.array(words.runs(found.hashes, window)[at].view(np.int64)),
+                 batch.column("key").take(pa.array(text[row])), pa.array(at - found.first[text[row]], pa.int32()),
+                 pa.array(np.ones(len(row)), pa.int32())], names=["anchor", "digest", "key", "start", "n"])
 
 
 def _search(shard: pa.Table, window: int) -> pa.Table:
-    shard = shard.sort_by([("id", "ascending"), ("start", "ascending")])
-    ids, start, contents = shard.column("id"), shard.column("start").to_numpy(), shard.column("words").to_pylist()
-    first: dict[bytes, int] = {}
-    copies, owners = [], []
-    for row, content in enumerate(contents):
-        if first.setdefault(content, row) == row:
-            owners.append(row)
-        else:
-            copies.append(row)
-    segment, place = repeated([contents[r] for r in owners], window)
-    # A copied segment starts earlier as a whole.
-    copied = np.array([len(contents[r]) // 4 for r in copies], dtype=np.int64)
-    new = np.append(True, (segment[1:] != segment[:-1]) | (place[1:] != place[:-1] + 1)) if len(segment) else segment
-    begin = np.flatnonzero(new)
-    length = np.diff(np.append(begin, len(segment))) + window - 1 if len(segment) else segment
-    rows = np.append(np.array(owners, dtype=np.int64)[segment[begin]], np.array(copies, dtype=np.int64))
-    return pa.table({"id": ids.take(pa.array(rows)),
-                     "start": pa.array(start[rows] + np.append(place[begin], np.zeros(len(copies), np.int64)), pa.int64()),
-                     "length": pa.array(np.append(length, copied), pa.int64())})
+    key = shard.column("key").combine_chunks()
+    order = pa.table([*key.flatten(), shard.column("start")], names=["no_id", "id", "text", "start"])
+    rows = pc.sort_indices(order, [(name, "ascending") for name in order.column_names]).to_numpy()
+    # Only one of several equal texts has segments here, so what begins at one place of one text is a repeated row.
+    text, start = (order.column(name).to_numpy()[rows] for name in ("text", "start"))
+    shard = shard.take(pa.array(rows[np.append(True, (text[1:] != text[:-1]) | (start[1:] != start[:-1]))]))
+    segment, place = repeated(shard.column("words").to_pylist(), window)
+    # Windows that follow one another make one interval.
+    begin = np.flatnonzero(np.append(True, (segment[1:] != segment[:-1]) | (place[1:] != place[:-1] + 1))[:len(segment)])
+    length = np.diff(np.append(begin, len(segment))) + window - 1
+    rows = segment[begin]
+    return pa.table({"key": shard.column("key").take(pa.array(rows)),
+                     "start": pa.array(shard.column("start").to_numpy()[rows] + place[begin], pa.int64()),
+                     "length": pa.array(length[:len(rows)], pa.int64())})
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,29 +274,61 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["id", "n_words", "n_removed", "kept", "spans"])
 
 
-def remove_repeats(docs: DataFrame, window: int = 20, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _later_copies(segments: DataFrame, window: int) -> DataFrame:
+    """The words of all segments that equal an earlier one."""
+    same, place = ["anchor", "digest", "n"], F.struct("key", "start")
+    first = segments.groupBy(same).agg(F.min(place).alias("first"), F.count("*").alias("rows")).where("rows > 1")
+    return (segments.join(first, same).where(place != F.col("first"))
+            .select("key", F.col("start").cast("long").alias("start"), (F.col("n") + window - 1).cast("long").alias("length")))
+
+
+def remove_repeats(docs: DataFrame, window: int = 20, id_column: str = "doc_id", text_column: str = "text",
+                   shard_words: int = SHARD_WORDS) -> DataFrame:
     """Remove every word covered by a window of words that also starts earlier.
 
     Earlier means in a document of smaller id, or before in the same one; windows
-    are judged on the input. Returns the id, ``n_words``, ``n_removed``, the
-    ``kept`` words joined by one space, and the removed ``spans`` (first word and
-    length; they may overlap). Ids must be unique; rows without one are left out. Words are
-    separated by ASCII white space.
+    are judged on the input. Returns a row per document: the id, ``n_words``,
+    ``n_removed``, the ``kept`` words joined by one space, and the removed ``spans``
+    (first word and length; they may overlap). Words are separated by ASCII white
+    space; null texts have none and keep an empty text.
+
+    Rows of equal id and text are one document, so each gets that document's result.
+    Different texts of one id are different documents in a fixed order. Documents
+    without an id come after all others.
     """
-    # Both joins below need the texts by id; as long as both read the same rows, Spark shuffles them once.
-    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL")
-    kind = docs.schema["id"].dataType.simpleString()
-    segments = docs.mapInArrow(lambda b: _segments(b, window), f"anchor long, id {kind}, start int, n int, again boolean")
-    common = segments.groupBy("anchor").count().where("count > 1").select("anchor", F.lit(True).alias("common"))
-    listed = (segments.join(common, "anchor", "left").where("common OR again")
-              .groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("segments")))
-    contents = docs.join(listed, "id").mapInArrow(lambda b: _contents(b, window),
-                                                  f"anchor long, id {kind}, start int, words binary")
-    n_shards = docs.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    spans = (contents.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(4 * int(n_shards)))).groupBy("shard")
-             .applyInArrow(lambda t: _search(t.select(["id", "start", "words"]), window),
-                           f"id {kind}, start long, length long"))
-    spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-    return (docs.join(spans, "id", "left").select("id", "text", "spans")
-            .mapInArrow(_remove, f"id {kind}, n_words long, n_removed long, kept string, "
-                                 "spans array<struct<start:long,length:long>>").withColumnRenamed("id", id_column))
+    text = F.col(text_column)
+    # Both joins below need the texts by key; as long as both read the same rows, Spark shuffles them once.
+    docs = docs.select(F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"),
+                                F.xxhash64(text).alias("text")).alias("key"), text.alias("text"))
+    key = f"key {docs.schema['key'].dataType.simpleString()}"
+    every = docs.mapInArrow(lambda b: _segments(b, window), f"anchor long, digest long, {key}, start int, n int, again boolean")
+    common = every.groupBy("anchor").count().where("count > 1").select("anchor", F.lit(True).alias("common"))
+    segments = stored(every.join(common, "anchor", "left").where("common OR again").drop("common"))
+
+    distinct = (segments.groupBy("anchor", "digest", "n")
+                .agg(F.min(F.struct("key", "start")).alias("first"), F.max("again").alias("again")))
+    anchor = (distinct.groupBy("anchor").agg(F.sum(F.col("n") + window - 1).alias("words"), F.count("*").alias("segments"),
+                                             F.max("again").alias("again"))
+              .where("segments > 1 OR again").select("anchor", "words"))
+    total, most = anchor.agg(F.sum("words"), F.max("words")).first()
+    n_shards = -(-(total or 0) // shard_words) or 1
+
+    def with_segments(of_anchors: str) -> DataFrame:
+        listed = (distinct.join(anchor.where(of_anchors), "anchor").groupBy("first.key")
+                  .agg(F.collect_list(F.struct("anchor", "first.start", "n")).alias("segments")))
+        return docs.join(listed, "key")
+
+    contents = with_segments(f"words <= {shard_words}").mapInArrow(
+        lambda b: _contents(b, window), f"anchor long, {key}, start int, words binary")
+    spans = (contents.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(n_shards)).alias("shard"))
+             .applyInArrow(lambda t: _search(t, window), f"{key}, start long, length long"))
+    spans = spans.union(_later_copies(segments, window))
+    if (most or 0) > shard_words:
+        windows = with_segments(f"words > {shard_words}").mapInArrow(
+            lambda b: _windows(b, window), f"anchor long, digest long, {key}, start int, n int")
+        spans = spans.union(_later_copies(stored(windows), window))
+    spans = spans.groupBy("key").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    return (docs.join(spans, "key", "left").select(F.col("key.id").alias("id"), "text", "spans")
+            .mapInArrow(_remove, f"id {docs.schema['key'].dataType['id'].dataType.simpleString()}, n_words long, "
+                                 "n_removed long, kept string, spans array<struct<start:long,length:long>>")
+            .withColumnRenamed("id", id_column))
