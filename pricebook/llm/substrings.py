@@ -30,7 +30,8 @@ from pricebook.llm import words
 from pricebook.llm.storage import stored
 
 ANCHOR = 8
-SHARD_WORDS = 1 << 20
+# The index of so many words fits a core's cache.
+SHARD_WORDS = 1 << 18
 # Of the suffixes' places, an index keeps one in so many.
 SAMPLED = 8
 # Segments are told apart by polynomials of their word runs with this base, in 64-bit arithmetic.
@@ -103,19 +104,22 @@ class Index:
 
     def __init__(self, text: np.ndarray):
         n = len(text)
-        # Suffixes are sorted by twice as many symbols in each round.
-        rank, length = text.astype(np.int64), 1
-        while True:
-            after = np.zeros(n, np.int64)
-            after[:max(0, n - length)] = rank[length:] + 1
-            key = rank * (n + 2 + int(rank.max())) + after
-            suffixes = np.argsort(key, kind="stable")
-            ordered = key[suffixes]
-            rank = np.empty(n, np.int64)
-            rank[suffixes] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1]))
-            length *= 2
-            if rank[suffixes[-1]] == n - 1:
-                break
+        # A suffix is ranked by its first symbols, ties by twice as many in each round. Equal suffixes share the rank of their first.
+        suffixes, rank, length = np.arange(n), np.zeros(n, np.int64), 0
+        tied = suffixes.copy()
+        while len(tied):
+            rows = suffixes[tied]
+            if length:
+                after = np.where(rows + length < n, rank[np.minimum(rows + length, n - 1)] + 1, 0)
+            else:
+                after = text[rows]
+            key = rank[rows] * (n + 1) + after
+            by = np.argsort(key)
+            suffixes[tied], key = rows[by], key[by]
+            new = np.append(True, key[1:] != key[:-1])
+            rank[suffixes[tied]] = tied[np.maximum.accumulate(np.where(new, np.arange(len(tied)), 0))]
+            tied = tied[~(new & np.append(new[1:], True))]
+            length = max(1, 2 * length)
         # The first place of each segment is kept too, so no walk back leaves its segment.
         place = np.arange(n)
         begin = np.maximum.accumulate(np.where(np.append(0, text[:-1]) == 0, place, 0))
@@ -129,24 +133,32 @@ class Index:
             self.levels.append((bit, Bits(high), int(len(high) - high.sum())))
             symbols = np.append(symbols[~high], symbols[high])
 
+        # Where the last level keeps each symbol's rows, against where the suffixes that begin with it are.
+        self.shift = np.zeros(len(self.less) - 1, np.int64)
+        self.shift = self.less[:-1] - self.down(np.arange(len(self.shift)), self.shift)
+
+    def down(self, symbol: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """Follow rows through the levels as if they held these symbols."""
+        for bit, bits, zeros in self.levels:
+            ones = bits.ones(row)
+            row = row - ones
+            # All bits set where the symbol has this one: a mask is faster than a choice.
+            row += (zeros + ones - row) & -(symbol >> bit & 1)
+        return row
+
     def extend(self, symbol: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Intervals of the suffixes that begin with ``symbol`` and go on as those of the given intervals."""
-        start, a, b = np.zeros(len(symbol), np.int64), low, high
-        for bit, bits, zeros in self.levels:
-            up = (symbol >> bit & 1).astype(bool)
-            ones_s, ones_a, ones_b = bits.ones(start), bits.ones(a), bits.ones(b)
-            start = np.where(up, zeros + ones_s, start - ones_s)
-            a, b = np.where(up, zeros + ones_a, a - ones_a), np.where(up, zeros + ones_b, b - ones_b)
-        return self.less[symbol] + a - start, self.less[symbol] + b - start
+        shift = self.shift[symbol]
+        return shift + self.down(symbol, low), shift + self.down(symbol, high)
 
     def back(self, row: np.ndarray) -> np.ndarray:
         """For suffixes given by their rank, the ranks of those that begin one symbol earlier."""
-        symbol, at = np.zeros(len(row), np.int64), row
+        symbol = np.zeros(len(row), np.int64)
         for bit, bits, zeros in self.levels:
-            up, ones = bits.has(at), bits.ones(at)
+            up, ones = bits.has(row), bits.ones(row)
             symbol |= up.astype(np.int64) << bit
-            at = np.where(up, zeros + ones, at - ones)
-        return self.extend(symbol, row, row)[0]
+            row = np.where(up, zeros + ones, row - ones)
+        return self.shift[symbol] + row
 
     def places(self, row: np.ndarray) -> np.ndarray:
         """Where in the text the suffixes of these ranks begin."""
@@ -174,18 +186,26 @@ def repeated(segments: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray
     start = np.cumsum(size + 1) - size - 1
     inside = np.ones(int(size.sum()) + len(size), dtype=bool)
     inside[start + size] = False
+    # Words that occur once match nothing, so they share a symbol that is never searched.
+    _, word, often = np.unique(np.frombuffer(b"".join(segments), dtype=np.uint64), return_inverse=True, return_counts=True)
     text = np.zeros(len(inside), np.int64)
-    text[inside] = np.unique(np.frombuffer(b"".join(segments), dtype=np.uint64), return_inverse=True)[1] + 1
+    text[inside] = np.where(often > 1, np.cumsum(often > 1) + 1, 1)[word]
     index = Index(text)
     count = size - window + 1
     owner = np.repeat(np.arange(len(size)), count)
     place = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
     at = start[owner] + place
-    low, high = np.zeros(len(at), np.int64), np.full(len(at), len(text))
-    for step in reversed(range(window)):
-        low, high = index.extend(text[at + step], low, high)
+    single = np.append(0, np.cumsum(text == 1))
+    known = single[at + window] == single[at]
+    at, owner, place = at[known], owner[known], place[known]
+    last = text[at + window - 1]
+    low, high = index.less[last], index.less[last + 1]
+    for step in reversed(range(window - 1)):
         more = high - low > 1
         at, owner, place, low, high = at[more], owner[more], place[more], low[more], high[more]
+        low, high = index.extend(text[at + step], low, high)
+    more = high - low > 1
+    at, owner, place, low, high = at[more], owner[more], place[more], low[more], high[more]
     if not len(at):
         return owner, place
     earlier = index.first(low, high) < at
