@@ -101,6 +101,16 @@ QUOTE_PRICE = TableSpec(
     part_by=("quote_number",),
 )
 
+# Each version of a stored quote, and the runs that wrote and replaced it.
+QUOTE_PRICE_HISTORY = TableSpec(
+    "quote_price_history",
+    _schema(*[f for f in _QUOTE_FIELDS if f[0] not in AUDIT_COLUMNS], ("valid_from", TS), ("valid_to", TS)),
+    key=(*QUOTE_KEY, "valid_from"),
+    not_null=QUOTE_PRICE.not_null,
+    lengths=tuple(limit for limit in _QUOTE_LENGTHS if limit[0] not in AUDIT_COLUMNS),
+    part_by=("quote_number",),
+)
+
 # The dummy quote table has the quote table's columns; its key leaves out the
 # ship-to, which is always the placeholder.
 DUMMY_QUOTE_KEY = ("quote_type", "quote_number", "sku", "min_order_quantity")
@@ -147,12 +157,12 @@ SHIP_TO_RESEARCH_GROUP = TableSpec(
 
 STATE_TABLES = {
     t.name: t
-    for t in (PRODUCT, PRODUCT_DISCONTINUED, SHIP_TO, LIST_PRICE, QUOTE_PRICE, DUMMY_QUOTE_PRICE,
+    for t in (PRODUCT, PRODUCT_DISCONTINUED, SHIP_TO, LIST_PRICE, QUOTE_PRICE, QUOTE_PRICE_HISTORY, DUMMY_QUOTE_PRICE,
               PRODUCT_ACTION, PRODUCT_ACTION_BACKUP, RESEARCH_GROUP, SHIP_TO_RESEARCH_GROUP)
 }
 
 # Tables that a price book may lack until a job first writes them, or that a site doesn't use.
-OPTIONAL_TABLES = frozenset(t.name for t in (DUMMY_QUOTE_PRICE, PRODUCT_ACTION_BACKUP, RESEARCH_GROUP,
+OPTIONAL_TABLES = frozenset(t.name for t in (DUMMY_QUOTE_PRICE, QUOTE_PRICE_HISTORY, PRODUCT_ACTION_BACKUP, RESEARCH_GROUP,
                                              SHIP_TO_RESEARCH_GROUP))
 
 # Columns the jobs read from the ERP source tables.
