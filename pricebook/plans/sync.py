@@ -87,23 +87,19 @@ def quarantine_lines(run: Run, cfg: RunConfig, watermark: config.SyncWatermark |
     run.stage("quote_line_quarantine", quotes.validate_quote_lines(lines if changed is None else lines.where(changed)))
 
 
-def stage_layered(run: Run, table: str, scope: quotes.Scope, spec: schemas.TableSpec, cfg: RunConfig,
-                  watermark: config.SyncWatermark | None, candidates: DataFrame | None = None) -> DataFrame:
-    """Rank once, keep the winners, set aside keys with tied winners, and layer what is left: the rows to write.
-    ``candidates`` are the scope's extracted candidates when another step already has them."""
-    winners = run.stage(f"{table}_winners", quote_winners(run.tables, scope, cfg, watermark, candidates))
-    run.stage(f"{table}_tied_winners", quotes.tied_winners(winners))
-    return run.stage(f"{table}_layered",
+def layer_winners(run: Run, winners: DataFrame, spec: schemas.TableSpec) -> DataFrame:
+    """Keep the winners, set aside keys with tied ones, and layer what is left: the rows to write."""
+    winners = run.stage(f"{spec.name}_winners", winners)
+    run.stage(f"{spec.name}_tied_winners", quotes.tied_winners(winners))
+    return run.stage(f"{spec.name}_layered",
                      quotes.layer_quote_levels(quotes.format_quotes(winners), key=spec.key).drop("source"))
 
 
-def stage_quotes(run: Run, table: str, scope: quotes.Scope, spec: schemas.TableSpec,
-                 cfg: RunConfig, watermark: config.SyncWatermark | None,
-                 candidates: DataFrame | None = None) -> DataFrame:
-    """Upsert the scope's winning quotes. Only the parts of the table that hold one of them are rewritten."""
-    layered = stage_layered(run, table, scope, spec, cfg, watermark, candidates)
-    return run.change(table, layered, lambda stored: relational.upsert(stored, layered, spec, cfg.as_of, cfg.user,
-                                                                       one_row_per_key=True))
+def write_winners(run: Run, winners: DataFrame, spec: schemas.TableSpec, cfg: RunConfig) -> DataFrame:
+    """Upsert winning quotes. Only the parts of the table that hold one of them are rewritten."""
+    layered = layer_winners(run, winners, spec)
+    return run.change(spec.name, layered, lambda stored: relational.upsert(stored, layered, spec, cfg.as_of, cfg.user,
+                                                                           one_row_per_key=True))
 
 
 def sync_run(run: Run, cfg: RunConfig, steps: tuple[str, ...] = ("product", "ship_to", "list_price",
@@ -137,7 +133,7 @@ def sync_run(run: Run, cfg: RunConfig, steps: tuple[str, ...] = ("product", "shi
         quarantine_lines(run, cfg, wm)
         for table, spec in quote_steps:
             scope = scopes[table]
-            stage_quotes(run, table, scope, spec, cfg, wm, quotes.within_scope(candidates, scope))
+            write_winners(run, quote_winners(t, scope, cfg, wm, quotes.within_scope(candidates, scope)), spec, cfg)
     return run
 
 
