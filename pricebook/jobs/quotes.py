@@ -10,8 +10,11 @@ from pricebook import config, schemas
 from pricebook.config import RunConfig
 from pricebook.operators import catalog, lifecycle, quotes, relational
 from pricebook.plans.warehouse import new_warehouse_root
-from pricebook.sources import jdbc
-from pricebook.sources.tables import Tables, conform, read_jdbc, read_tables
+from pricebook.sources import erp, jdbc
+from pricebook.sources.tables import Tables, conform, read_tables
+
+# Connections that read a database table back at most.
+READ_RANGES = 8
 
 
 def _scope(t: Tables, cfg: RunConfig) -> quotes.Scope:
@@ -145,7 +148,8 @@ def write_jdbc_upsert(spark: SparkSession, tables_dir: str, cfg: RunConfig = con
     layered = quotes.layer_quote_levels(quotes.format_quotes(quotes.pick_winning_quotes(sets))).drop("source")
     written = relational.prepare_upsert(layered, schemas.QUOTE_PRICE, cfg.as_of, cfg.user)
     jdbc.write_jdbc_upsert(written, url, table, schemas.QUOTE_PRICE)
-    return conform(read_jdbc(spark, url, table), schemas.QUOTE_PRICE)
+    parts = erp.ranges(spark, url, table, '"quote_number"', READ_RANGES)
+    return conform(spark.read.jdbc(url, table, predicates=parts), schemas.QUOTE_PRICE)
 
 
 def validate_quote_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
