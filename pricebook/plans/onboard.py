@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pricebook import schemas
 from pricebook.config import RunConfig
 from pricebook.operators import catalog, quotes
+from pricebook.operators.line_quotes import QuoteRows
 from pricebook.plans import sync
 from pricebook.plans.warehouse import Warehouse
 from pricebook.sources import seeds
@@ -55,13 +56,13 @@ def onboard_codes(warehouse: Warehouse, cfg: RunConfig, sku_seed: str | None = N
     lines = own.where(F.col("ppl").isNotNull()).select(F.col("ppl").alias("code"))
     of_new_skus = {"skus": skus, "lines": lines, "membership": own}
 
-    def winners(name: str, scope: quotes.Scope) -> DataFrame:
+    def winners(name: str, scope: quotes.Scope) -> QuoteRows:
         candidates = run.stage(f"{name}_candidates", sync.quote_candidates(t, scope, cfg, None))
-        return sync.quote_winners(t, scope, cfg, None, candidates)
+        return sync.winning_quotes(t, scope, cfg, None, candidates)
 
     # No ship-to lies in both scopes, so no quote competes twice.
     others = everyone.ship_tos.join(ship_tos, "st", "left_anti")
-    customer = winners("new_ship_to", dataclasses.replace(everyone, ship_tos=ship_tos)).unionByName(
+    customer = winners("new_ship_to", dataclasses.replace(everyone, ship_tos=ship_tos)).union(
         winners("new_sku", dataclasses.replace(everyone, ship_tos=others, **of_new_skus)))
     placeholder = quotes.dummy_scope(t["product"], t["item_branch"], cfg, membership)
     dummy = winners("new_sku_dummy", dataclasses.replace(placeholder, **of_new_skus))

@@ -36,7 +36,7 @@ def apply_batch(warehouse: Warehouse, lines: DataFrame, batch_id: int, cfg: RunC
     t = run.tables
     scope = quotes.customer_scope(t["product"], t["ship_to"], t["item_branch"], cfg)
     sync.quarantine_lines(run, cfg, watermark)
-    sync.write_winners(run, sync.quote_winners(run.tables, scope, cfg, watermark), schemas.QUOTE_PRICE, cfg)
+    sync.write_winners(run, sync.winning_quotes(run.tables, scope, cfg, watermark), schemas.QUOTE_PRICE, cfg)
     run.commit(stream_batch=batch_id, stream_id=stream_id)
     return True
 
