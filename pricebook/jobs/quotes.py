@@ -22,14 +22,14 @@ def _scope(t: Tables, cfg: RunConfig) -> quotes.Scope:
     return quotes.customer_scope(t["product"], t["ship_to"], t["item_branch"], cfg)
 
 
-def _full(t: Tables, cfg: RunConfig, scope: quotes.Scope | None = None) -> DataFrame:
+def _full(t: Tables, cfg: RunConfig, scope: quotes.Scope | None = None, dealt: bool = False) -> DataFrame:
     return quotes.extract_quotes(t["quote_line"], t["quote_header"], t["quote_customer"], t["address_book"],
-                                 scope or _scope(t, cfg), cfg)
+                                 scope or _scope(t, cfg), cfg, dealt=dealt)
 
 
 def _winners(t: Tables, cfg: RunConfig) -> QuoteRows:
     scope = _scope(t, cfg)
-    return quotes.winning_quotes(_full(t, cfg, scope), scope.membership)
+    return quotes.winning_quotes(_full(t, cfg, scope, dealt=True), scope.membership)
 
 
 def resolve_quote_ship_tos(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,20 +65,23 @@ def expand_line_quotes(spark: SparkSession, tables_dir: str, cfg: RunConfig = co
     return quotes.expand_line_quotes(_full(t, cfg, scope), scope.membership)
 
 
-def _sku_rows(t: Tables, cfg: RunConfig) -> DataFrame:
-    return quotes.sku_candidates(_full(t, cfg)).select(*quotes.RANKED_COLUMNS)
+def _once_only(t: Tables, cfg: RunConfig) -> DataFrame:
+    """Once-only SKU-level candidates, still as they are dealt."""
+    rows = quotes.sku_candidates(_full(t, cfg, dealt=True)).drop("set")
+    return relational.drop_all_duplicates(rows, (*quotes.RANKED_COLUMNS, *quotes.dealt_by(rows)))
 
 
 def drop_all_duplicates(spark: SparkSession, tables_dir: str, cfg: RunConfig = config.SAMPLE_RUN) -> DataFrame:
     """SKU-level candidates that occur exactly once; repeated rows lose every copy."""
-    return relational.drop_all_duplicates(_sku_rows(read_tables(spark, tables_dir), cfg))
+    return _once_only(read_tables(spark, tables_dir), cfg).select(*quotes.RANKED_COLUMNS)
 
 
 def keep_group_extreme(spark: SparkSession, tables_dir: str, cfg: RunConfig = config.SAMPLE_RUN) -> DataFrame:
     """Of the once-only SKU candidates, those with their quote key's latest
     effective date; ties stay."""
-    rows = relational.drop_all_duplicates(_sku_rows(read_tables(spark, tables_dir), cfg))
-    return relational.keep_group_extreme(rows, quotes.RAW_KEY, "effective_jd", largest=True)
+    rows = _once_only(read_tables(spark, tables_dir), cfg)
+    best = relational.keep_group_extreme(rows, (*quotes.RAW_KEY, *quotes.dealt_by(rows)), "effective_jd", largest=True)
+    return best.select(*quotes.RANKED_COLUMNS)
 
 
 def pick_winning_quotes(spark: SparkSession, tables_dir: str, cfg: RunConfig = config.SAMPLE_RUN) -> DataFrame:
@@ -104,7 +107,7 @@ def sku_quote_winners(spark: SparkSession, tables_dir: str, cfg: RunConfig = con
     """Which SKU-level quote applies to each active ship-to, per quote and
     quantity break: duplicates cancelled, ranked and decoded, ties kept."""
     t = read_tables(spark, tables_dir)
-    sets = quotes.sku_candidates(_full(t, cfg))
+    sets = quotes.sku_candidates(_full(t, cfg, dealt=True))
     return quotes.format_quotes(quotes.pick_winning_quotes(sets)).select(*quotes.PRICE_COLUMNS)
 
 
@@ -118,7 +121,7 @@ def layer_quote_levels(spark: SparkSession, tables_dir: str, cfg: RunConfig = co
 def upsert(spark: SparkSession, tables_dir: str, cfg: RunConfig = config.SAMPLE_RUN) -> DataFrame:
     """SKU-level winners, one per key, upserted into the stored quotes."""
     t = read_tables(spark, tables_dir)
-    sets = quotes.sku_candidates(_full(t, cfg))
+    sets = quotes.sku_candidates(_full(t, cfg, dealt=True))
     layered = quotes.layer_quote_levels(quotes.format_quotes(quotes.pick_winning_quotes(sets))).drop("source")
     return relational.upsert(t["quote_price"], layered, schemas.QUOTE_PRICE, cfg.as_of, cfg.user)
 
@@ -145,7 +148,7 @@ def write_jdbc_upsert(spark: SparkSession, tables_dir: str, cfg: RunConfig = con
     if url.startswith(jdbc.IN_PROCESS):
         # A new database that only this process sees; the rows of any other one stay as they are.
         jdbc.write_jdbc_table(t["quote_price"], url, table, schemas.QUOTE_PRICE)
-    sets = quotes.sku_candidates(_full(t, cfg))
+    sets = quotes.sku_candidates(_full(t, cfg, dealt=True))
     layered = quotes.layer_quote_levels(quotes.format_quotes(quotes.pick_winning_quotes(sets))).drop("source")
     written = relational.prepare_upsert(layered, schemas.QUOTE_PRICE, cfg.as_of, cfg.user)
     jdbc.write_jdbc_upsert(written, url, table, schemas.QUOTE_PRICE)

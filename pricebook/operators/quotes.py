@@ -41,6 +41,8 @@ SKU_SET, SKU_PASS, LINE_PASS, STORED = "K", "S", "P", "stored"
 PRECEDENCE = (SKU_SET, SKU_PASS, LINE_PASS, STORED)
 # SKUs of a line that its quotes meet in one task.
 CHUNK_SKUS = 1000
+# Lines of a quote that meet its ship-tos in one task.
+CHUNK_LINES = 100_000
 
 
 @dataclasses.dataclass(frozen=True)
@@ -140,7 +142,7 @@ def _quote_targets(quote_header: DataFrame, resolved: DataFrame, cfg: config.Run
 
 def extract_quotes(quote_line: DataFrame, quote_header: DataFrame, quote_customer: DataFrame,
                    address_book: DataFrame, scope: Scope, cfg: config.RunConfig,
-                   changed: Column | None = None) -> DataFrame:
+                   changed: Column | None = None, dealt: bool = False) -> DataFrame:
     """Raw quote candidates at SKU level (``S``) and line level (``P``).
 
     Full mode (``changed`` is None) takes in-country lines not yet expired
@@ -149,13 +151,16 @@ def extract_quotes(quote_line: DataFrame, quote_header: DataFrame, quote_custome
     SKU level when its SKU is tracked, and at line level when its line is an
     active line or a line of a tracked SKU; it can qualify at both.
 
-    Each line is joined once, to the header-and-ship-to targets of its quote,
-    so the largest table takes part in a single shuffle join.
+    Each line is joined once, to the header-and-ship-to targets of its quote.
+    A catalog quote can hold a large share of all lines, so ``join_targets``
+    deals the lines of such a quote to several tasks. With ``dealt``, the candidates
+    say by ``chunk`` how, and ranking them needs no more shuffles.
     """
     lines = quote_line.where(code("country") == cfg.country)
     lines = lines.where(changed if changed is not None else F.col("expiration_jd") >= cfg.today_jd)
     lines = lines.withColumn("quote_type", code("quote_type")).where(
         F.col("quote_type").isin(*scope.quote_types))
+    sizes = lines.groupBy("quote_type", "quote_number").agg(F.count(F.lit(1)).alias("lines"))
     levels = F.explode(F.array(
         F.struct(F.lit("S").alias("level"), code("sku").alias("code")),
         F.struct(F.lit("P").alias("level"), code("ppl").alias("code")),
@@ -172,14 +177,40 @@ def extract_quotes(quote_line: DataFrame, quote_header: DataFrame, quote_custome
     customers = quote_customer.where(code("quote_type").isin(*scope.quote_types))
     resolved = resolve_quote_ship_tos(customers, address_book, scope.ship_tos)
     targets = _quote_targets(quote_header, resolved, cfg, active_only=changed is None)
-    return lines.join(targets, ["quote_type", "quote_number"], "inner").select(*CANDIDATE_COLUMNS)
+    return join_targets(lines, targets, sizes, dealt).select(*CANDIDATE_COLUMNS, *(["chunk"] if dealt else []))
+
+
+def join_targets(lines: DataFrame, targets: DataFrame, sizes: DataFrame, deal: bool = False) -> DataFrame:
+    """Quote lines joined to the targets of their quotes, given the number of ``lines`` per quote.
+
+    The lines of a large quote are cut into chunks, and its targets meet each ``chunk``
+    apart. All versions of one quote key lie in the same chunk. ``deal`` puts each chunk
+    in one of many tasks, small enough to rank what they hold in memory.
+    """
+    quote = ["quote_type", "quote_number"]
+    # At most one row per CHUNK_LINES lines, so every task can have them all.
+    large = F.broadcast(sizes.where(F.col("lines") > CHUNK_LINES).select(
+        *quote, F.ceil(F.col("lines") / CHUNK_LINES).cast("int").alias("chunks")))
+    chunks = F.coalesce("chunks", F.lit(1))
+    lines = lines.join(large, quote, "left").withColumn("chunk", F.pmod(F.xxhash64("code", "qty_raw"), chunks).cast("int"))
+    targets = targets.join(large, quote, "left").withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
+    if deal:
+        # A fixed number, as Spark would put together tasks that read few bytes but hold many rows.
+        lines = lines.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), *quote, "chunk")
+    return lines.drop("chunks").join(targets.drop("chunks"), [*quote, "chunk"])
+
+
+def dealt_by(rows: DataFrame) -> list[str]:
+    """The column that candidates are dealt by besides their quote, where they still have it. Any quote key implies it."""
+    return [c for c in rows.columns if c == "chunk"]
 
 
 def sku_candidates(candidates: DataFrame) -> DataFrame:
     """SKU-level candidates as set ``K`` rows: ``sku`` is the code, ``ppl`` null."""
     return candidates.where(F.col("level") == "S").select(
         F.lit(SKU_SET).alias("set"), "quote_type", "quote_number", "quote_status",
-        F.col("code").alias("sku"), F.lit(None).cast("string").alias("ppl"), "st", *RAW_COLUMNS)
+        F.col("code").alias("sku"), F.lit(None).cast("string").alias("ppl"), "st", *RAW_COLUMNS,
+        *dealt_by(candidates))
 
 
 def fan_out(line_rows: DataFrame, membership: DataFrame) -> DataFrame:
@@ -240,13 +271,14 @@ def pick_winning_quotes(sets: DataFrame) -> DataFrame:
     the raw values (zero is a value). A row null in a ranking column never
     wins, so a key whose best rows are null there has no winner.
 
-    Two shuffles: the duplicate count pre-aggregates in each map task, and the
+    Two shuffles, or none for candidates that are dealt already: the duplicate count pre-aggregates in each map task, and the
     rank filter keeps only each task's local leaders before the second
     shuffle, so a key with millions of versions stays cheap.
     """
-    cols = ("set", *RANKED_COLUMNS)
+    dealt = dealt_by(sets)
+    cols = ("set", *RANKED_COLUMNS, *dealt)
     rows = relational.drop_all_duplicates(sets.where(whole_quantity(F.col("qty_raw"))), cols)
-    return _without_unranked(_leading(rows, ("set", *RAW_KEY)))
+    return _without_unranked(_leading(rows, ("set", *RAW_KEY, *dealt))).drop(*dealt)
 
 
 def _leading(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -268,8 +300,9 @@ def _without_unranked(leaders: DataFrame) -> DataFrame:
 
 def _leaders_of_level(rows: DataFrame, level: str) -> DataFrame:
     """The best once-only versions of a level's candidates, per code and quote."""
-    once = relational.drop_all_duplicates(rows.where(F.col("level") == level), CANDIDATE_COLUMNS)
-    return _leading(once, ("code", "quote_type", "quote_number", "st", "qty_raw"))
+    dealt = dealt_by(rows)
+    once = relational.drop_all_duplicates(rows.where(F.col("level") == level), (*CANDIDATE_COLUMNS, *dealt))
+    return _leading(once, ("code", "quote_type", "quote_number", "st", "qty_raw", *dealt)).drop(*dealt)
 
 
 def winning_quotes(candidates: DataFrame, membership: DataFrame) -> QuoteRows:

@@ -54,9 +54,9 @@ def _changed(cfg: RunConfig, watermark: config.SyncWatermark | None):
 
 
 def quote_candidates(t: Tables, scope: quotes.Scope, cfg: RunConfig,
-                     watermark: config.SyncWatermark | None) -> DataFrame:
+                     watermark: config.SyncWatermark | None, dealt: bool = False) -> DataFrame:
     return quotes.extract_quotes(t["quote_line"], t["quote_header"], t["quote_customer"], t["address_book"],
-                                 scope, cfg, _changed(cfg, watermark))
+                                 scope, cfg, _changed(cfg, watermark), dealt)
 
 
 def winning_quotes(t: Tables, scope: quotes.Scope, cfg: RunConfig,
@@ -64,7 +64,7 @@ def winning_quotes(t: Tables, scope: quotes.Scope, cfg: RunConfig,
     """Raw winners of sets K, S and P for one scope, from its candidates
     when they are already extracted."""
     if candidates is None:
-        candidates = quote_candidates(t, scope, cfg, watermark)
+        candidates = quote_candidates(t, scope, cfg, watermark, dealt=True)
     return quotes.winning_quotes(candidates, scope.membership)
 
 

@@ -57,3 +57,17 @@ def test_joined_winners_keep_their_own_skus(spark):
     other = winners(spark, [("P", "L1", 122001, 200)], [("P", "A", "L1"), ("P", "C", "L1")])
     found = one.union(other).rows().collect()
     assert sorted((r.sku, r.discount_raw) for r in found) == [("A", 100), ("A", 200), ("B", 100), ("C", 200)]
+
+
+def test_a_large_quote_is_dealt_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quotes, "CHUNK_LINES", 10)
+    quote = F.lit("D").alias("quote_type"), F.when(F.col("id") < 200, 7).otherwise(F.col("id")).cast("bigint").alias("quote_number")
+    raw = [F.lit(100).cast("bigint").alias(c) for c in quotes.RAW_COLUMNS]
+    lines = spark.range(210).select(*quote, F.lit("S").alias("level"), F.col("id").cast("string").alias("code"), *raw)
+    targets = spark.range(190, 210).select(*quote, F.lit("A").alias("quote_status"), F.col("id").alias("st")).distinct()
+    sizes = lines.groupBy("quote_type", "quote_number").agg(F.count("*").alias("lines"))
+    found = quotes.join_targets(lines, targets, sizes, deal=True).withColumn("task", F.spark_partition_id())
+    rows = found.where("quote_number = 7").groupBy("task").count().collect()
+    assert sum(r["count"] for r in rows) == 200 * 10 and len(rows) > 1
+    assert found.where("quote_number > 7").count() == 10
+    assert found.groupBy("code", "quote_number").agg(F.count_distinct("chunk").alias("n")).where("n > 1").isEmpty()
