@@ -214,3 +214,16 @@ def test_a_popular_line_fans_out_over_several_tasks(spark, monkeypatch):
             spark.conf.set(k, v)
     assert len({(r.quote_number, r.sku) for r in found}) == len(found) == 600
     assert len({r.task for r in found}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_line_quotes_are_kept_once_for_all_skus(spark, scratch):
+    skus = [f"A{n}" for n in range(40)]
+    t = world(spark, [line(ppl="L01"), line(sku="A7", disc=100)], products=[(s, "S") for s in skus],
+              branches=[(s, "CN01", "S", "L01") for s in skus])
+    book = Warehouse.create(spark, f"{scratch}/book", base=write_tables(t, f"{scratch}/base"))
+    sync.run_steps(book, CFG, ("quote_price",))
+    tables, paths = book.tables(), book.head().tables
+    assert {r.sku: r.ppl for r in tables["quote_price"].collect()} == {s: None if s == "A7" else "L01" for s in skus}
+    for name, rows in (("quote_price_winners", 41), ("quote_price_layered", 40)):
+        assert tables[name].count() == rows
+        assert spark.read.parquet(f"{paths[name]}/lines").count() == 1
