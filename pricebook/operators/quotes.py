@@ -316,7 +316,10 @@ def winning_quotes(candidates: DataFrame, membership: DataFrame) -> QuoteRows:
     """
     rows = candidates.where(whole_quantity(F.col("qty_raw")))
     lines, groups = group_skus(membership)
-    leaders = _leaders_of_level(rows, "P").drop("level").join(lines, "code").select(
+    # Dealt before they meet the groups, as they become many rows there, and ranking them needs no more shuffle then.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    leaders = _leaders_of_level(rows, "P").drop("level").repartition(parts, "quote_type", "quote_number", "st", "qty_raw")
+    leaders = leaders.join(lines, "code").select(
         F.col("pass").alias("set"), "quote_type", "quote_number", "quote_status", F.col("group").alias("sku"),
         F.col("code").alias("ppl"), "st", *RAW_COLUMNS)
     return QuoteRows(sku_candidates(_leaders_of_level(rows, "S")), _leading(leaders, ("set", *RAW_KEY)),
