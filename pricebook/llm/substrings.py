@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.llm import words
@@ -294,11 +294,16 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["id", "n_words", "n_removed", "kept", "spans"])
 
 
-def _later_copies(segments: DataFrame, window: int) -> DataFrame:
+def _distinct(segments: DataFrame, *more: Column) -> DataFrame:
+    """Equal segments as one row: the first of them and the number of ``rows``."""
+    return segments.groupBy("anchor", "digest", "n").agg(
+        F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("rows"), *more)
+
+
+def _later_copies(segments: DataFrame, distinct: DataFrame, window: int) -> DataFrame:
     """The words of all segments that equal an earlier one."""
-    same, place = ["anchor", "digest", "n"], F.struct("key", "start")
-    first = segments.groupBy(same).agg(F.min(place).alias("first"), F.count("*").alias("rows")).where("rows > 1")
-    return (segments.join(first, same).where(place != F.col("first"))
+    first = distinct.where("rows > 1").select("anchor", "digest", "n", "first")
+    return (segments.join(first, ["anchor", "digest", "n"]).where(F.struct("key", "start") != F.col("first"))
             .select("key", F.col("start").cast("long").alias("start"), (F.col("n") + window - 1).cast("long").alias("length")))
 
 
@@ -325,8 +330,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_column: str = "doc_id",
     common = every.groupBy("anchor").count().where("count > 1").select("anchor", F.lit(True).alias("common"))
     segments = stored(every.join(common, "anchor", "left").where("common OR again").drop("common"))
 
-    distinct = (segments.groupBy("anchor", "digest", "n")
-                .agg(F.min(F.struct("key", "start")).alias("first"), F.max("again").alias("again")))
+    # Written once, as four steps read it.
+    distinct = stored(_distinct(segments, F.max("again").alias("again")))
     anchor = (distinct.groupBy("anchor").agg(F.sum(F.col("n") + window - 1).alias("words"), F.count("*").alias("segments"),
                                              F.max("again").alias("again"))
               .where("segments > 1 OR again").select("anchor", "words"))
@@ -342,11 +347,12 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_column: str = "doc_id",
         lambda b: _contents(b, window), f"anchor long, {key}, start int, words binary")
     spans = (contents.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(n_shards)).alias("shard"))
              .applyInArrow(lambda t: _search(t, window), f"{key}, start long, length long"))
-    spans = spans.union(_later_copies(segments, window))
+    spans = spans.union(_later_copies(segments, distinct, window))
     if (most or 0) > shard_words:
         windows = with_segments(f"words > {shard_words}").mapInArrow(
             lambda b: _windows(b, window), f"anchor long, digest long, {key}, start int, n int")
-        spans = spans.union(_later_copies(stored(windows), window))
+        # Not written out, so that these windows come from the texts that are shuffled already.
+        spans = spans.union(_later_copies(windows, _distinct(windows), window))
     spans = spans.groupBy("key").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     return (docs.join(spans, "key", "left").select(F.col("key.id").alias("id"), "text", "spans")
             .mapInArrow(_remove, f"id {docs.schema['key'].dataType['id'].dataType.simpleString()}, n_words long, "
