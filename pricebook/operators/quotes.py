@@ -43,6 +43,8 @@ PRECEDENCE = (SKU_SET, SKU_PASS, LINE_PASS, STORED)
 CHUNK_SKUS = 1000
 # Lines of a quote that meet its ship-tos in one task.
 CHUNK_LINES = 100_000
+# Candidates that one task ranks on average, at most: they are held in memory there.
+TASK_CANDIDATES = 500_000
 
 
 @dataclasses.dataclass(frozen=True)
@@ -180,23 +182,31 @@ def extract_quotes(quote_line: DataFrame, quote_header: DataFrame, quote_custome
     return join_targets(lines, targets, sizes, dealt).select(*CANDIDATE_COLUMNS, *(["chunk"] if dealt else []))
 
 
+def ranking_tasks(sizes: DataFrame, targets: DataFrame) -> int:
+    """In how many tasks to rank the candidates, by the number of them that quotes of these ``sizes`` can have."""
+    reached = targets.groupBy("quote_type", "quote_number").agg(F.count(F.lit(1)).alias("targets"))
+    candidates = sizes.join(reached, ["quote_type", "quote_number"]).agg(F.sum(F.col("lines") * F.col("targets"))).first()[0] or 0
+    return max(int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-candidates // TASK_CANDIDATES))
+
+
 def join_targets(lines: DataFrame, targets: DataFrame, sizes: DataFrame, deal: bool = False) -> DataFrame:
     """Quote lines joined to the targets of their quotes, given the number of ``lines`` per quote.
 
     The lines of a large quote are cut into chunks, and its targets meet each ``chunk``
     apart. All versions of one quote key lie in the same chunk. ``deal`` puts each chunk
-    in one of many tasks, small enough to rank what they hold in memory.
+    in one of many tasks, whose number grows with the candidates, so each can rank what it holds in memory.
     """
     quote = ["quote_type", "quote_number"]
     # At most one row per CHUNK_LINES lines, so every task can have them all.
     large = F.broadcast(sizes.where(F.col("lines") > CHUNK_LINES).select(
         *quote, F.ceil(F.col("lines") / CHUNK_LINES).cast("int").alias("chunks")))
     chunks = F.coalesce("chunks", F.lit(1))
+    tasks = ranking_tasks(sizes, targets) if deal else 0
     lines = lines.join(large, quote, "left").withColumn("chunk", F.pmod(F.xxhash64("code", "qty_raw"), chunks).cast("int"))
     targets = targets.join(large, quote, "left").withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
     if deal:
         # A fixed number, as Spark would put together tasks that read few bytes but hold many rows.
-        lines = lines.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), *quote, "chunk")
+        lines = lines.repartition(tasks, *quote, "chunk")
     return lines.drop("chunks").join(targets.drop("chunks"), [*quote, "chunk"])
 
 

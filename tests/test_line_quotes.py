@@ -71,3 +71,16 @@ def test_a_large_quote_is_dealt_to_several_tasks(spark, monkeypatch):
     assert sum(r["count"] for r in rows) == 200 * 10 and len(rows) > 1
     assert found.where("quote_number > 7").count() == 10
     assert found.groupBy("code", "quote_number").agg(F.count_distinct("chunk").alias("n")).where("n > 1").isEmpty()
+
+
+def test_tasks_that_rank_candidates_keep_their_size(spark, monkeypatch):
+    monkeypatch.setattr(quotes, "TASK_CANDIDATES", 100)
+    raw = [F.lit(100).cast("bigint").alias(c) for c in quotes.RAW_COLUMNS]
+    lines = spark.range(1000).select(F.lit("D").alias("quote_type"), (F.col("id") % 500).alias("quote_number"),
+                                     F.lit("S").alias("level"), F.col("id").cast("string").alias("code"), *raw)
+    targets = spark.range(1000).select(F.lit("D").alias("quote_type"), (F.col("id") % 500).alias("quote_number"),
+                                       F.lit("A").alias("quote_status"), F.col("id").alias("st"))
+    sizes = lines.groupBy("quote_type", "quote_number").agg(F.count("*").alias("lines"))
+    found = quotes.join_targets(lines, targets, sizes, deal=True)
+    sizes_of_tasks = [r["count"] for r in found.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(sizes_of_tasks) == 2000 and max(sizes_of_tasks) < 300
